@@ -20,6 +20,7 @@ from repeatwise.sources.events import (
     valid_events_of,
 )
 from repeatwise.sources.tables import write_table
+from repeatwise.streaming.ingest import ingest_event_stream
 
 # Event ids per chunk when counting a user's events in arrival order.
 ID_CHUNK = 1 << 16
@@ -236,3 +237,16 @@ def publish_events_keyed_json(spark: SparkSession, folder: str, out_dir: str | N
     messages = df.select("event_id", F.col("user_id").alias("msg_key"), value.alias("msg_value"))
     out_dir = out_dir or output_path(spark, folder, "published_events")
     return write_table(messages, f"{out_dir}/messages")
+
+
+def append_event_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Bag union of the batch log's valid events ('log') and the stream's accepted events ('stream').
+
+    Every copy is kept; ``source_id`` is the log's event_id, null for stream rows.
+    """
+    cols = ["user_id", "product_id", "event_type", "amount", "ts"]
+    log = valid_events(spark, folder).select(F.lit("log").alias("source"), F.col("event_id").alias("source_id"), *cols)
+    stream = ingest_event_stream(spark, folder).select(
+        F.lit("stream").alias("source"), F.lit(None).cast("bigint").alias("source_id"), *cols
+    )
+    return log.unionByName(stream)

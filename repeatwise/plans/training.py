@@ -14,10 +14,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repeatwise.config import FEATURE_NAMES, FEATURE_VIEW_ALLOW_LIST, LABEL_HORIZON_DAYS, output_path
+from repeatwise.config import DEFAULT_CHUNK, FEATURE_NAMES, FEATURE_VIEW_ALLOW_LIST, LABEL_HORIZON_DAYS, output_path
 from repeatwise.functions.features import is_purchase
-from repeatwise.functions.time import ntz, plus_days
+from repeatwise.functions.time import chunk_of, ntz, parse_width, plus_days
 from repeatwise.operators.history import history_features
+from repeatwise.operators.running import running_aggregate
 from repeatwise.sources.events import quarantined_events_of, raw_events, valid_events, valid_events_of
 from repeatwise.sources.tables import read_table, write_table
 
@@ -186,3 +187,82 @@ def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
     )
     feats = history_features(valid, probes, ["request_id", "user_id", "product_id", "requested_at"])
     return feats
+
+
+def running_history(spark: SparkSession, folder: str, chunk_width=DEFAULT_CHUNK) -> DataFrame:
+    """Per event, the user's and the pair's running activity totals up to and including its ts."""
+    valid = valid_events(spark, folder)
+    buy, view = is_purchase(), F.col("event_type") == F.lit("view")
+    data = valid.select(
+        "event_id",
+        "user_id",
+        "product_id",
+        "ts",
+        F.lit(1).cast("bigint").alias("_one"),
+        buy.cast("bigint").alias("_purch"),
+        view.cast("bigint").alias("_view"),
+        F.when(buy, F.col("amount")).otherwise(F.lit(0.0)).alias("_spend"),
+    )
+    chunk = chunk_of("ts", parse_width(chunk_width))
+    data = running_aggregate(
+        data,
+        ["user_id"],
+        "ts",
+        [
+            ("run_event_count", "sum", "_one"),
+            ("run_purchase_count", "sum", "_purch"),
+            ("run_view_count", "sum", "_view"),
+            ("run_spend", "sum", "_spend"),
+        ],
+        chunk,
+    )
+    data = running_aggregate(
+        data,
+        ["user_id", "product_id"],
+        "ts",
+        [("run_product_purchase_count", "sum", "_purch"), ("run_product_view_count", "sum", "_view")],
+        chunk,
+    )
+    counts = ["run_event_count", "run_purchase_count", "run_view_count", "run_product_purchase_count", "run_product_view_count"]
+    return data.select(
+        "event_id",
+        "user_id",
+        "product_id",
+        "ts",
+        *[F.col(c).cast("bigint").alias(c) for c in counts[:3]],
+        F.col("run_spend").cast("double").alias("run_spend"),
+        *[F.col(c).cast("bigint").alias(c) for c in counts[3:]],
+    )
+
+
+def running_distinct_products(spark: SparkSession, folder: str, chunk_width=DEFAULT_CHUNK) -> DataFrame:
+    """Per event, how many distinct products the user had viewed and purchased up to its ts.
+
+    Each (user, product) contributes one marker at its first view and one at
+    its first purchase; a running sum of markers is the running distinct count.
+    """
+    valid = valid_events(spark, folder)
+    buy, view = is_purchase(), F.col("event_type") == F.lit("view")
+    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    events = valid.select("event_id", "user_id", "ts", zero.alias("_dv"), zero.alias("_dp"))
+    firsts = valid.groupBy("user_id", "product_id").agg(
+        F.min(F.when(view, F.col("ts"))).alias("_fv"), F.min(F.when(buy, F.col("ts"))).alias("_fp")
+    )
+    none = F.lit(None).cast("bigint")
+    fv = firsts.where(F.col("_fv").isNotNull()).select(none.alias("event_id"), "user_id", F.col("_fv").alias("ts"), one.alias("_dv"), zero.alias("_dp"))
+    fp = firsts.where(F.col("_fp").isNotNull()).select(none.alias("event_id"), "user_id", F.col("_fp").alias("ts"), zero.alias("_dv"), one.alias("_dp"))
+    line = events.unionByName(fv).unionByName(fp)
+    line = running_aggregate(
+        line,
+        ["user_id"],
+        "ts",
+        [("distinct_products_viewed", "sum", "_dv"), ("distinct_products_purchased", "sum", "_dp")],
+        chunk_of("ts", parse_width(chunk_width)),
+    )
+    return line.where(F.col("event_id").isNotNull()).select(
+        "event_id",
+        "user_id",
+        "ts",
+        F.col("distinct_products_viewed").cast("bigint").alias("distinct_products_viewed"),
+        F.col("distinct_products_purchased").cast("bigint").alias("distinct_products_purchased"),
+    )
