@@ -110,8 +110,11 @@ TEST_SHARE = 0.2
 CV_FOLDS = 5
 
 # Width of the time chunks that running and sliding aggregates are split into,
-# so that one very active key is spread over many tasks.
+# so that one very active key is spread over many tasks. A session can choose
+# another width (for example "1 hour" when single keys are very hot) with
+# spark.repeatwise.chunkWidth.
 DEFAULT_CHUNK = "1 day"
+CHUNK_CONF = "spark.repeatwise.chunkWidth"
 
 WORKSPACE_CONF = "spark.repeatwise.workspace"
 
@@ -137,6 +140,13 @@ def workspace(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def configured_chunk_width(spark: SparkSession, width=None):
+    """The chunk width to use: the argument if given, else the session setting, else one day."""
+    if width is not None:
+        return width
+    return spark.conf.get(CHUNK_CONF, None) or DEFAULT_CHUNK
+
+
 def source_tag(folder: str) -> str:
     """Short stable name for an input folder, so outputs of different inputs never mix."""
     norm = folder.rstrip("/")

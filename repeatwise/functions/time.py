@@ -37,8 +37,21 @@ def epoch() -> Column:
 
 
 def epoch_micros(c) -> Column:
-    """Microseconds since 1970-01-01 00:00:00 of a timestamp_ntz column."""
-    return F.timestamp_diff("MICROSECOND", epoch(), _col(c))
+    """Microseconds since 1970-01-01 00:00:00 of a timestamp_ntz column.
+
+    Built from the calendar date and the time of day, which are read from a
+    zone-less value without any time zone, so the session zone (and its
+    daylight-saving changes) never affects the result.
+    """
+    c = _col(c)
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = F.extract(F.lit("SECOND"), c)
+    return (
+        days * F.lit(MICROS_PER_DAY)
+        + F.hour(c).cast("bigint") * F.lit(3600 * MICROS_PER_SECOND)
+        + F.minute(c).cast("bigint") * F.lit(60 * MICROS_PER_SECOND)
+        + (seconds * F.lit(MICROS_PER_SECOND)).cast("bigint")
+    )
 
 
 def from_epoch_micros(c) -> Column:

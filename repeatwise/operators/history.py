@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repeatwise.config import DEFAULT_CHUNK, FEATURE_NAMES
+from repeatwise.config import FEATURE_NAMES, configured_chunk_width
 from repeatwise.functions.features import mean_or_zero, repeat_purchase_count, view_to_purchase_ratio
 from repeatwise.functions.time import MICROS_PER_DAY, chunk_of, epoch_micros, parse_width
 from repeatwise.operators.running import running_aggregate
@@ -69,7 +69,7 @@ def history_features(
     events: DataFrame,
     probes: DataFrame,
     probe_cols: list[str],
-    chunk_width=DEFAULT_CHUNK,
+    chunk_width=None,
     pair: bool = True,
 ) -> DataFrame:
     """The 14 training-profile features of each probe.
@@ -80,7 +80,7 @@ def history_features(
     ``pair=False`` the per-product pass is skipped (its two counts are 0) and
     ``product_id`` may be null.
     """
-    width = parse_width(chunk_width)
+    width = parse_width(configured_chunk_width(events.sparkSession, chunk_width))
     line = _timeline(events, probes, probe_cols)
     chunk = chunk_of("_t", width)
     line = running_aggregate(line, ["user_id"], "_t", _USER_SPECS, chunk)
@@ -129,7 +129,7 @@ _BEHAVIOUR_SPECS = [
 ]
 
 
-def behaviour_history(events: DataFrame, probes: DataFrame, chunk_width=DEFAULT_CHUNK) -> DataFrame:
+def behaviour_history(events: DataFrame, probes: DataFrame, chunk_width=None) -> DataFrame:
     """Raw per-user behaviour aggregates over events with ts <= at, for every probe (user_id, at).
 
     Distinct products seen are counted with first-seen markers: one extra row
@@ -170,5 +170,5 @@ def behaviour_history(events: DataFrame, probes: DataFrame, chunk_width=DEFAULT_
     fp = rows(firsts.where(F.col("_fp").isNotNull()), F.col("_fp"), False, _dp1=F.lit(1).cast("bigint"))
     pr = rows(probes, F.col("at"), True)
     line = ev.unionByName(fv).unionByName(fp).unionByName(pr)
-    line = running_aggregate(line, ["user_id"], "_t", _BEHAVIOUR_SPECS, chunk_of("_t", parse_width(chunk_width)))
+    line = running_aggregate(line, ["user_id"], "_t", _BEHAVIOUR_SPECS, chunk_of("_t", parse_width(configured_chunk_width(events.sparkSession, chunk_width))))
     return line.where(F.col("_is_probe")).select("user_id", F.col("_t").alias("at"), *[o for o, _, _ in _BEHAVIOUR_SPECS])

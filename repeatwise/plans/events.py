@@ -12,13 +12,7 @@ from repeatwise.functions.features import is_purchase, is_view, view_to_purchase
 from repeatwise.functions.time import epoch_micros, floor_days_between, from_epoch_micros, iso_text, ntz
 from repeatwise.operators.combine import merge_single_rows
 from repeatwise.operators.running import running_aggregate
-from repeatwise.sources.events import (
-    EVENT_COLUMNS,
-    quarantined_events_of,
-    raw_events,
-    valid_events,
-    valid_events_of,
-)
+from repeatwise.sources.events import EVENT_COLUMNS, quarantined_events_of, raw_events, valid_events
 from repeatwise.sources.tables import write_table
 from repeatwise.streaming.ingest import ingest_event_stream
 
@@ -27,11 +21,11 @@ ID_CHUNK = 1 << 16
 
 
 def load_event_log(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Read the log with its fixed schema, write valid events and quarantined rows with a reason."""
+    """Read the log with its fixed schema, write quarantined rows with a reason, and return the
+    valid-events table (written once per version of the log, see :func:`valid_events`)."""
     out_dir = out_dir or output_path(spark, folder, "event_log")
-    raw = raw_events(spark, folder)
-    quarantined_events_of(raw).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return write_table(valid_events_of(raw), f"{out_dir}/valid_events")
+    quarantined_events_of(raw_events(spark, folder)).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return valid_events(spark, folder)
 
 
 def filter_events(

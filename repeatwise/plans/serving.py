@@ -14,7 +14,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repeatwise.config import BUFFER_CAPS, DEFAULT_CHUNK, FEATURE_NAMES, SERVING_LOOKBACK_DAYS, output_path
+from repeatwise.config import (
+    BUFFER_CAPS,
+    FEATURE_NAMES,
+    SERVING_LOOKBACK_DAYS,
+    configured_chunk_width,
+    output_path,
+)
 from repeatwise.functions.features import is_purchase, is_view, mean_or_zero, repeat_purchase_count, view_to_purchase_ratio
 from repeatwise.functions.time import MICROS_PER_DAY, epoch_micros, ntz, parse_width, plus_days
 from repeatwise.operators.buffers import last_n
@@ -113,7 +119,7 @@ _SLIDING_USER = [
 _SLIDING_PAIR = [("product_purchase_count", "sum", "_purch"), ("product_view_count", "sum", "_view")]
 
 
-def trailing_serving_features(valid: DataFrame, lookback_days: int = SERVING_LOOKBACK_DAYS, chunk_width=DEFAULT_CHUNK) -> DataFrame:
+def trailing_serving_features(valid: DataFrame, lookback_days: int = SERVING_LOOKBACK_DAYS, chunk_width=None) -> DataFrame:
     """For every event, the serving features of its pair over [ts - lookback, ts], ties included."""
     buy, view = is_purchase(), is_view()
     plus = buy & (F.col("amount") > 0)
@@ -129,7 +135,7 @@ def trailing_serving_features(valid: DataFrame, lookback_days: int = SERVING_LOO
         plus.cast("bigint").alias("_pone"),
         F.when(buy, epoch_micros("ts")).alias("_pts"),
     )
-    width = parse_width(chunk_width)
+    width = parse_width(configured_chunk_width(valid.sparkSession, chunk_width))
     lookback = lookback_days * MICROS_PER_DAY
     data = sliding_aggregate(data, ["user_id"], "ts", "event_id", lookback, _SLIDING_USER, width)
     data = sliding_aggregate(data, ["user_id", "product_id"], "ts", "event_id", lookback, _SLIDING_PAIR, width)

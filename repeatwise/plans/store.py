@@ -236,7 +236,7 @@ def backfill_user_behavior_view(
     """
     run = utc_now()
     valid = valid_events(spark, folder)
-    snap_time = plus_days(F.date_trunc("DAY", F.col("ts")).cast("timestamp_ntz"), 1)
+    snap_time = plus_days(F.to_date("ts").cast("timestamp_ntz"), 1)
     probes = (
         valid.select("user_id", snap_time.alias("at"))
         .where((F.col("at") >= ntz(f"{start} 00:00:00")) & (F.col("at") <= ntz(f"{end} 00:00:00")))

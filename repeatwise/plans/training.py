@@ -14,12 +14,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repeatwise.config import DEFAULT_CHUNK, FEATURE_NAMES, FEATURE_VIEW_ALLOW_LIST, LABEL_HORIZON_DAYS, output_path
+from repeatwise.config import (
+    FEATURE_NAMES,
+    FEATURE_VIEW_ALLOW_LIST,
+    LABEL_HORIZON_DAYS,
+    configured_chunk_width,
+    output_path,
+)
 from repeatwise.functions.features import is_purchase
 from repeatwise.functions.time import chunk_of, ntz, parse_width, plus_days
 from repeatwise.operators.history import history_features
 from repeatwise.operators.running import running_aggregate
-from repeatwise.sources.events import quarantined_events_of, raw_events, valid_events, valid_events_of
+from repeatwise.sources.events import quarantined_events_of, raw_events, valid_events
 from repeatwise.sources.tables import read_table, write_table
 
 PAIR = ["user_id", "product_id"]
@@ -114,10 +120,8 @@ def build_training_set(spark: SparkSession, folder: str, out_dir: str | None = N
     with their reason; the training table replaces the previous one.
     """
     out_dir = out_dir or output_path(spark, folder, "training")
-    raw = raw_events(spark, folder)
-    quarantined_events_of(raw).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    rows = training_rows(valid_events_of(raw))
-    return write_table(rows, f"{out_dir}/training_set")
+    quarantined_events_of(raw_events(spark, folder)).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return write_table(training_rows(valid_events(spark, folder)), f"{out_dir}/training_set")
 
 
 def training_set(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,7 +193,7 @@ def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
     return feats
 
 
-def running_history(spark: SparkSession, folder: str, chunk_width=DEFAULT_CHUNK) -> DataFrame:
+def running_history(spark: SparkSession, folder: str, chunk_width=None) -> DataFrame:
     """Per event, the user's and the pair's running activity totals up to and including its ts."""
     valid = valid_events(spark, folder)
     buy, view = is_purchase(), F.col("event_type") == F.lit("view")
@@ -203,7 +207,7 @@ def running_history(spark: SparkSession, folder: str, chunk_width=DEFAULT_CHUNK)
         view.cast("bigint").alias("_view"),
         F.when(buy, F.col("amount")).otherwise(F.lit(0.0)).alias("_spend"),
     )
-    chunk = chunk_of("ts", parse_width(chunk_width))
+    chunk = chunk_of("ts", parse_width(configured_chunk_width(valid.sparkSession, chunk_width)))
     data = running_aggregate(
         data,
         ["user_id"],
@@ -235,7 +239,7 @@ def running_history(spark: SparkSession, folder: str, chunk_width=DEFAULT_CHUNK)
     )
 
 
-def running_distinct_products(spark: SparkSession, folder: str, chunk_width=DEFAULT_CHUNK) -> DataFrame:
+def running_distinct_products(spark: SparkSession, folder: str, chunk_width=None) -> DataFrame:
     """Per event, how many distinct products the user had viewed and purchased up to its ts.
 
     Each (user, product) contributes one marker at its first view and one at
@@ -257,7 +261,7 @@ def running_distinct_products(spark: SparkSession, folder: str, chunk_width=DEFA
         ["user_id"],
         "ts",
         [("distinct_products_viewed", "sum", "_dv"), ("distinct_products_purchased", "sum", "_dp")],
-        chunk_of("ts", parse_width(chunk_width)),
+        chunk_of("ts", parse_width(configured_chunk_width(valid.sparkSession, chunk_width))),
     )
     return line.where(F.col("event_id").isNotNull()).select(
         "event_id",

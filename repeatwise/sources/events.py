@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repeatwise.sources.tables import read_table
+from repeatwise.config import source_tag, workspace
+from repeatwise.sources.tables import materialized, read_table, table_path
 
 EVENT_COLUMNS = ["event_id", "user_id", "product_id", "event_type", "amount", "ts"]
 
@@ -37,7 +38,16 @@ def valid_events_of(raw: DataFrame) -> DataFrame:
 
 
 def valid_events(spark: SparkSession, folder: str) -> DataFrame:
-    return valid_events_of(raw_events(spark, folder))
+    """The valid events of ``folder``'s event log, deduplicated once per version of the log.
+
+    Deduplication is a shuffle of the whole log; the result is written to the
+    workspace and every job reads it from there (with column pruning), so the
+    shuffle runs once however many jobs read the events.
+    """
+    table_dir = f"{workspace(spark)}/repeatwise/{source_tag(folder)}/valid_events"
+    return materialized(
+        spark, table_dir, [table_path(folder, "shop_events")], lambda: valid_events_of(raw_events(spark, folder))
+    )
 
 
 def quarantined_events_of(raw: DataFrame) -> DataFrame:

@@ -42,9 +42,15 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Overwrite only the partitions present in ``df``; other partitions stay."""
+    """Overwrite only the partitions present in ``df``; other partitions stay.
+
+    Rows are rebalanced on the partition columns first, so each partition is
+    written by few tasks (a few files) while adaptive execution still splits
+    an oversized partition.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -90,3 +96,56 @@ def read_latest_version(spark: SparkSession, table_dir: str, schema=None) -> Dat
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath, _ = _fs(spark, path)
     return bool(fs.exists(hpath))
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the input files' names, sizes and modification times."""
+    import hashlib
+
+    parts = []
+    for path in paths:
+        fs, hpath, _ = _fs(spark, path)
+        for status in fs.listStatus(hpath):
+            parts.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:16]
+
+
+def materialized(spark: SparkSession, table_dir: str, inputs: list[str], build) -> DataFrame:
+    """Return the table ``build()`` computes from ``inputs``, computing and writing it at most once per input version.
+
+    The table lives under ``table_dir/<fingerprint of the inputs>``; it is
+    written to a staging folder and renamed into place, so readers never see a
+    partial table, and a change to any input file gives a new fingerprint.
+    """
+    import uuid
+
+    target = f"{table_dir.rstrip('/')}/{input_fingerprint(spark, inputs)}"
+    fs, hpath, jvm = _fs(spark, target)
+    if not fs.exists(jvm.org.apache.hadoop.fs.Path(target, "_SUCCESS")):
+        df = build()
+        staging = f"{target}.staging-{uuid.uuid4().hex}"
+        df.write.mode("overwrite").parquet(staging)
+        if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), hpath) and not fs.exists(hpath):
+            raise OSError(f"could not publish {target}")
+        schema = df.schema
+    else:
+        schema = None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(target)
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str, timestamp_format: str | None = None) -> DataFrame:
+    """Read a CSV export (with header) of one of the input tables with its declared schema.
+
+    Timestamps are parsed with ``timestamp_format`` when given (Spark's
+    default ISO parsing otherwise); a missing file is an error.
+    """
+    reader = spark.read.schema(TABLES[name]).option("header", True).option("mode", "PERMISSIVE")
+    if timestamp_format:
+        reader = reader.option("timestampNTZFormat", timestamp_format)
+    return reader.csv(path)
+
+
+def write_csv_table(df: DataFrame, path: str) -> None:
+    """Overwrite ``path`` with ``df`` as CSV with a header (timestamps as ISO text)."""
+    df.write.mode("overwrite").option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").csv(path)
