@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from repeatwise.functions.time import chunk_of, epoch_micros, from_epoch_micros
+from repeatwise.functions.time import epoch_micros
 
 _AGG = {"sum": F.sum, "min": F.min, "max": F.max}
 
@@ -146,9 +146,3 @@ def sliding_aggregate(
         ],
     )
 
-
-def day_chunk(ts_col: str, width_micros: int) -> Column:
-    return chunk_of(ts_col, width_micros)
-
-
-__all__ = ["running_aggregate", "sliding_aggregate", "day_chunk", "from_epoch_micros"]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from repeatwise.schemas import TABLES
@@ -100,8 +103,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the input files' names, sizes and modification times."""
-    import hashlib
-
     parts = []
     for path in paths:
         fs, hpath, _ = _fs(spark, path)
@@ -117,8 +118,6 @@ def materialized(spark: SparkSession, table_dir: str, inputs: list[str], build)
     written to a staging folder and renamed into place, so readers never see a
     partial table, and a change to any input file gives a new fingerprint.
     """
-    import uuid
-
     target = f"{table_dir.rstrip('/')}/{input_fingerprint(spark, inputs)}"
     fs, hpath, jvm = _fs(spark, target)
     if not fs.exists(jvm.org.apache.hadoop.fs.Path(target, "_SUCCESS")):
