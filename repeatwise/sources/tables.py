@@ -146,5 +146,16 @@ def read_csv_table(spark: SparkSession, path: str, name: str, timestamp_format:
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``df`` as CSV with a header (timestamps as ISO text)."""
-    df.write.mode("overwrite").option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").csv(path)
+    """Overwrite ``path`` with ``df`` as CSV with a header (timestamps as ISO text).
+
+    Values keep their leading and trailing spaces, since ids and event types
+    are compared exactly.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+        .csv(path)
+    )
