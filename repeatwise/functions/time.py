@@ -6,9 +6,10 @@ All arithmetic goes through microseconds since the epoch, computed with
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
@@ -36,14 +37,37 @@ def epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
+_UTC_NAMES = {"UTC", "GMT", "Z", "UCT", "Zulu", "Etc/UTC", "Etc/GMT", "Etc/UCT", "Etc/Zulu", "Etc/Universal", "Universal"}
+_OFFSET = re.compile(r"(?:UTC|GMT)?([+-])(\d{1,2})(?::?(\d{2}))?")
+
+
+def _fixed_session_offset_micros() -> int | None:
+    """The session time zone's offset when it never changes (UTC or a fixed offset), else None."""
+    spark = SparkSession.getActiveSession()
+    tz = spark.conf.get("spark.sql.session.timeZone", None) if spark is not None else None
+    if tz is None:
+        return None
+    if tz in _UTC_NAMES:
+        return 0
+    m = _OFFSET.fullmatch(tz)
+    if not m:
+        return None
+    sign = -1 if m.group(1) == "-" else 1
+    return sign * (int(m.group(2)) * 3600 + int(m.group(3) or 0) * 60) * MICROS_PER_SECOND
+
+
 def epoch_micros(c) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a timestamp_ntz column.
 
-    Built from the calendar date and the time of day, which are read from a
-    zone-less value without any time zone, so the session zone (and its
-    daylight-saving changes) never affects the result.
+    Under a session zone with a fixed offset (such as UTC) this is a cast and
+    ``unix_micros``. Under a zone with daylight-saving changes the value is
+    built from the calendar date and the time of day, which are read from a
+    zone-less value without any zone, so the result never shifts.
     """
     c = _col(c)
+    offset = _fixed_session_offset_micros()
+    if offset is not None:
+        return F.unix_micros(c.cast("timestamp")) + F.lit(offset)
     days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("bigint")
     seconds = F.extract(F.lit("SECOND"), c)
     return (

@@ -20,13 +20,15 @@ from repeatwise.config import (
     LABEL_HORIZON_DAYS,
     configured_chunk_width,
     output_path,
+    source_tag,
+    workspace,
 )
 from repeatwise.functions.features import is_purchase
 from repeatwise.functions.time import chunk_of, ntz, parse_width, plus_days
 from repeatwise.operators.history import history_features
 from repeatwise.operators.running import running_aggregate
 from repeatwise.sources.events import quarantined_events_of, raw_events, valid_events
-from repeatwise.sources.tables import read_table, write_table
+from repeatwise.sources.tables import materialized, read_table, table_path, write_table
 
 PAIR = ["user_id", "product_id"]
 TRAINING_COLUMNS = ["user_id", "product_id", "cutoff_time", *FEATURE_NAMES, "will_repurchase"]
@@ -125,8 +127,13 @@ def build_training_set(spark: SparkSession, folder: str, out_dir: str | None = N
 
 
 def training_set(spark: SparkSession, folder: str) -> DataFrame:
-    """The training rows as a lazy plan, without writing them."""
-    return training_rows(valid_events(spark, folder))
+    """The training rows of this version of the event log, computed once and read from the workspace.
+
+    Model preparation, splitting, weighting and fitting all start from this
+    table, so the point-in-time pass over the log runs once for all of them.
+    """
+    table_dir = f"{workspace(spark)}/repeatwise/{source_tag(folder)}/training_rows"
+    return materialized(spark, table_dir, [table_path(folder, "shop_events")], lambda: training_rows(valid_events(spark, folder)))
 
 
 def label_balance(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,8 +196,7 @@ def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
     probes = requests.select(
         "user_id", "product_id", F.col("requested_at").alias("at"), "request_id", "requested_at"
     )
-    feats = history_features(valid, probes, ["request_id", "user_id", "product_id", "requested_at"])
-    return feats
+    return history_features(valid, probes, ["request_id", "user_id", "product_id", "requested_at"])
 
 
 def running_history(spark: SparkSession, folder: str, chunk_width=None) -> DataFrame:
