@@ -81,7 +81,6 @@ def sliding_aggregate(
     df: DataFrame,
     keys: Sequence[str],
     ts_col: str,
-    row_id: str,
     lookback_micros: int,
     specs: Sequence[Spec],
     chunk_micros: int,
@@ -89,10 +88,16 @@ def sliding_aggregate(
     """Add, for every row, the aggregate over rows of its key with ts in [ts - lookback, ts].
 
     Both bounds and ties are included. ``lookback_micros`` must be a whole
-    multiple of ``chunk_micros``. The window [t - L, t] is split into the
-    tail of the chunk holding t - L, the whole chunks in between and the head
-    of the chunk holding t; each part is computed per (key, chunk) and the
-    parts are combined. ``row_id`` must identify rows uniquely.
+    multiple k of ``chunk_micros``. For a row at t in chunk c the window is
+
+    * the head of chunk c, rows with ts <= t,
+    * the whole chunks c-k+1 .. c-1, from a window over the small chunk table, and
+    * the tail of chunk c-k, rows with ts >= t - lookback.
+
+    The tail is found without a join: every row also sends a copy of itself,
+    shifted forward by the lookback, to chunk c+k, so the tail of a row's
+    window is the set of shifted copies at or after it in its own chunk. Head
+    and tail are two frames of one window partitioned by (key, chunk).
     """
     if lookback_micros % chunk_micros or lookback_micros < chunk_micros:
         raise ValueError("lookback must be a whole, positive multiple of the chunk width")
@@ -100,49 +105,39 @@ def sliding_aggregate(
     keys = list(keys)
     cols = df.columns
     c, t = "_chunk", "_t_us"
+    srcs = sorted({src for _, _, src in specs})
     data = df.withColumn(t, epoch_micros(ts_col)).withColumn(c, F.floor(F.col(t) / F.lit(chunk_micros)).cast("bigint"))
 
-    # Whole chunks strictly between the start chunk (c - k) and the current chunk.
     totals = data.groupBy(*keys, c).agg(*[_AGG[kind](F.col(src)).alias(f"_t_{out}") for out, kind, src in specs])
     between = Window.partitionBy(*keys).orderBy(c).rangeBetween(-(k - 1), -1)
     middle = totals.select(
         *keys, c, *[_AGG[kind](F.col(f"_t_{out}")).over(between).alias(f"_m_{out}") for out, kind, _ in specs]
     )
 
-    # Tail of the start chunk: a probe at t - L inside chunk c - k, aggregated
-    # over rows at or after it in that chunk.
-    srcs = sorted({src for _, _, src in specs})
-    rows = data.select(*keys, c, t, F.lit(None).cast("long").alias("_probe_of"), *srcs)
-    probes = data.select(
-        *keys,
-        (F.col(c) - k).alias(c),
-        (F.col(t) - lookback_micros).alias(t),
-        F.col(row_id).cast("long").alias("_probe_of"),
-        *[F.lit(None).cast(data.schema[s].dataType).alias(s) for s in srcs],
+    originals = data.select(
+        *cols, c, t, F.lit(False).alias("_copy"),
+        *[F.col(s).alias(f"_o_{s}") for s in srcs],
+        *[F.lit(None).cast(data.schema[s].dataType).alias(f"_s_{s}") for s in srcs],
     )
-    following = Window.partitionBy(*keys, c).orderBy(t).rangeBetween(Window.currentRow, Window.unboundedFollowing)
-    tails = (
-        rows.unionByName(probes)
-        .select(
-            "_probe_of",
-            *[_AGG[kind](F.col(src)).over(following).alias(f"_s_{out}") for out, kind, src in specs],
-        )
-        .where(F.col("_probe_of").isNotNull())
+    copies = data.select(
+        *keys, (F.col(c) + k).alias(c), (F.col(t) + lookback_micros).alias(t), F.lit(True).alias("_copy"),
+        *[F.lit(None).cast(data.schema[s].dataType).alias(f"_o_{s}") for s in srcs],
+        *[F.col(s).alias(f"_s_{s}") for s in srcs],
     )
-
-    # Head of the current chunk: running aggregate up to and including t.
-    inside = Window.partitionBy(*keys, c).orderBy(t).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    heads = data.join(middle, on=[*keys, c], how="inner").select(
-        *cols,
-        *[F.col(f"_m_{out}") for out, _, _ in specs],
-        *[_AGG[kind](F.col(src)).over(inside).alias(f"_h_{out}") for out, kind, src in specs],
-    )
-    joined = heads.join(tails, heads[row_id].cast("long") == tails["_probe_of"], "inner")
+    line = originals.unionByName(copies, allowMissingColumns=True)
+    order = Window.partitionBy(*keys, c).orderBy(t)
+    head = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    tail = order.rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    framed = line.select(
+        *cols, c, "_copy",
+        *[_AGG[kind](F.col(f"_o_{src}")).over(head).alias(f"_h_{out}") for out, kind, src in specs],
+        *[_AGG[kind](F.col(f"_s_{src}")).over(tail).alias(f"_s_{out}") for out, kind, src in specs],
+    ).where(~F.col("_copy"))
+    joined = framed.join(middle, on=[*keys, c], how="inner")
     return joined.select(
-        *[heads[x] for x in cols],
+        *cols,
         *[
             _combine_many(kind, [F.col(f"_s_{out}"), F.col(f"_m_{out}"), F.col(f"_h_{out}")]).alias(out)
             for out, kind, _ in specs
         ],
     )
-

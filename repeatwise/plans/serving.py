@@ -137,8 +137,8 @@ def trailing_serving_features(valid: DataFrame, lookback_days: int = SERVING_LOO
     )
     width = parse_width(configured_chunk_width(valid.sparkSession, chunk_width))
     lookback = lookback_days * MICROS_PER_DAY
-    data = sliding_aggregate(data, ["user_id"], "ts", "event_id", lookback, _SLIDING_USER, width)
-    data = sliding_aggregate(data, ["user_id", "product_id"], "ts", "event_id", lookback, _SLIDING_PAIR, width)
+    data = sliding_aggregate(data, ["user_id"], "ts", lookback, _SLIDING_USER, width)
+    data = sliding_aggregate(data, ["user_id", "product_id"], "ts", lookback, _SLIDING_PAIR, width)
     spend = F.coalesce(F.col("_sum"), F.lit(0.0))
     days = F.floor((epoch_micros("ts") - F.col("_last")) / F.lit(MICROS_PER_DAY)).cast("bigint")
     feats = {
