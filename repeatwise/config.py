@@ -118,6 +118,11 @@ CHUNK_CONF = "spark.repeatwise.chunkWidth"
 
 WORKSPACE_CONF = "spark.repeatwise.workspace"
 
+# Part of the name of every table derived once per input version (valid
+# events, training rows, cross-validation results); change it whenever the
+# logic that builds them changes, so older copies are never read.
+DERIVED_TABLE_VERSION = "1"
+
 
 def workspace(spark: SparkSession) -> str:
     """Shared folder for written tables, models and stream checkpoints.

@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from repeatwise.config import DERIVED_TABLE_VERSION
 from repeatwise.schemas import TABLES
 
 
@@ -102,8 +103,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of the input files' names, sizes and modification times."""
-    parts = []
+    """A digest of the input files' names, sizes and modification times, and of the library's derived-table version."""
+    parts = [f"version:{DERIVED_TABLE_VERSION}"]
     for path in paths:
         fs, hpath, _ = _fs(spark, path)
         for status in fs.listStatus(hpath):

@@ -9,6 +9,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from repeatwise.config import FEATURE_NAMES
+from repeatwise.plans.serving import features_from_buffer
+from repeatwise.plans.store import compacted_pairs
 from repeatwise.streaming import engine, ingest
 
 
@@ -94,3 +97,12 @@ def test_stream_buffers_equal_batch_ranking(spark, data_dir, stream_folder, scra
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     log = engine.pair_feature_log(spark, out)
     assert log.select("batch_id").distinct().count() == 3
+
+    # With a fixed clock, the latest row of every buffered pair equals the
+    # batch serving features over the final buffers.
+    final = got.where(F.col("buffer") == "all")
+    batch = features_from_buffer(final, "2026-07-01 00:00:00")
+    current = compacted_pairs(log).join(final.select("user_id", "product_id").distinct(), ["user_id", "product_id"], "left_semi")
+    cols = ["user_id", "product_id", *FEATURE_NAMES]
+    assert current.select(*cols).exceptAll(batch.select(*cols)).count() == 0
+    assert batch.select(*cols).exceptAll(current.select(*cols)).count() == 0
