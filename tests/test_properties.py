@@ -1,5 +1,6 @@
-"""Generated event logs against brute-force Python: the training profile, the
-trailing window and their independence of chunk width and partitioning."""
+"""Generated event logs and snapshots against brute-force Python: the training
+profile, the trailing window, as-of snapshot lookup, and their independence of
+chunk width and partitioning."""
 
 from __future__ import annotations
 
@@ -9,10 +10,11 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from repeatwise.config import CHUNK_CONF, FEATURE_NAMES
+from repeatwise.config import CHUNK_CONF, FEATURE_NAMES, USER_VIEW_COUNT_FEATURES, USER_VIEW_FEATURES
 from repeatwise.plans.serving import trailing_serving_features
+from repeatwise.plans.store import snapshot_asof
 from repeatwise.plans.training import training_rows
-from repeatwise.schemas import SHOP_EVENTS
+from repeatwise.schemas import SHOP_EVENTS, USER_FEATURE_LOG
 
 BASE = datetime(2026, 1, 1)
 # A small set of instants makes ties and exact 30-day gaps common.
@@ -104,3 +106,30 @@ def test_later_events_never_change_training_features(spark, events, later):
     more = {(r["user_id"], r["product_id"]): [r[n] for n in FEATURE_NAMES] for r in training_rows(spark.createDataFrame(rows + extra, SHOP_EVENTS)).collect()}
     for key, feats in base.items():
         assert more[key] == pytest.approx(feats)
+
+
+snapshot = st.tuples(
+    st.sampled_from(["u0", "u1", None]),
+    st.sampled_from([BASE + timedelta(days=d) for d in (0, 1, 2, 29, 30, 31, 45)]),
+    st.sampled_from([None, BASE + timedelta(days=50), BASE + timedelta(days=51)]),
+    st.sampled_from([1.0, 2.0, float("nan")]),
+)
+request = st.tuples(st.sampled_from(["u0", "u1", "U0", None]), st.sampled_from([BASE + timedelta(days=d, hours=h) for d in (0, 1, 30, 31, 32, 60) for h in (0, 6)]))
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(snapshot, min_size=1, max_size=20), st.lists(request, min_size=1, max_size=10))
+def test_asof_snapshot_matches_brute_force(spark, snapshots, requests):
+    log_rows = [(u, ft, ct, *[1 if n in USER_VIEW_COUNT_FEATURES else v for n in USER_VIEW_FEATURES]) for u, ft, ct, v in snapshots]
+    log = spark.createDataFrame([r for r in log_rows if r[0] is not None], USER_FEATURE_LOG)
+    probes = spark.createDataFrame([(i, u, at) for i, (u, at) in enumerate(requests)], "request_id long, user_id string, requested_at timestamp_ntz")
+    got = {r["request_id"]: (r["feature_timestamp"], r["created_timestamp"]) for r in snapshot_asof(probes, "requested_at", log, 30).collect()}
+    for i, (u, at) in enumerate(requests):
+        cands = [(ft, ct) for uu, ft, ct, _ in snapshots if uu is not None and uu == u and at - timedelta(days=30) <= ft <= at]
+        if not cands:
+            assert got[i] == (None, None)
+            continue
+        best_ft = max(ft for ft, _ in cands)
+        cts = [ct for ft, ct in cands if ft == best_ft]
+        best_ct = max((ct for ct in cts if ct is not None), default=None)
+        assert got[i] == (best_ft, best_ct)
