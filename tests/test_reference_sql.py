@@ -28,6 +28,7 @@ CASES = [
     (training.running_distinct_products, "running_distinct_products", ["event_id"]),
     (training.point_in_time_features, "request_history_features", ["request_id"]),
     (training.label_balance, "label_balance", ["samples"]),
+    (training.stamp_feature_rows, "stamped_training_rows", ["user_id", "event_count", "amount_sum", "view_count", "purchase_count", "amount_max"]),
     (serving.user_event_buffers, "event_buffers", ["user_id", "buffer", "event_id"]),
     (serving.serving_features, "serving_snapshot", ["user_id", "product_id"]),
     (serving.backfill_serving_features, "trailing_serving_features", ["event_id"]),
