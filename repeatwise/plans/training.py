@@ -23,7 +23,7 @@ from repeatwise.config import (
     source_tag,
     workspace,
 )
-from repeatwise.functions.features import is_purchase
+from repeatwise.functions.features import is_purchase, repeat_purchase_count
 from repeatwise.functions.time import chunk_of, ntz, parse_width, plus_days
 from repeatwise.operators.history import history_features
 from repeatwise.operators.running import running_aggregate
@@ -47,37 +47,70 @@ def cutoffs_of(valid: DataFrame) -> DataFrame:
     )
 
 
-def labels_of(valid: DataFrame, horizon_days: int = LABEL_HORIZON_DAYS) -> DataFrame:
-    """Repurchase label of each purchased pair.
+def pair_cutoff_stats(valid: DataFrame, horizon_days: int = LABEL_HORIZON_DAYS) -> DataFrame:
+    """Per purchased pair: its cutoff (first purchase), the repurchase label and the pair's own history at the cutoff.
 
-    1 when the pair has a purchase in (cutoff, cutoff + horizon]; purchases
-    tied with the cutoff do not count. ``label_mature`` says whether the log
-    reaches the end of the horizon.
+    The pair's purchases and views are first collapsed to one row per
+    (pair, instant); each instant is joined to its pair's cutoff, and one
+    grouped pass gives the next purchase after the cutoff (the label), the
+    purchases tied at it and the views up to it. Because the cutoff is the
+    pair's first purchase, those two counts are the pair's purchase and view
+    counts in the history at the cutoff.
     """
-    instants = purchase_instants(valid)
-    cut = instants.groupBy(*PAIR).agg(F.min("ts").alias("cutoff_time"))
-    following = (
-        instants.join(cut, PAIR)
-        .where(F.col("ts") > F.col("cutoff_time"))
-        .groupBy(*PAIR)
-        .agg(F.min("ts").alias("next_purchase"))
+    buy, view = is_purchase(), F.col("event_type") == F.lit("view")
+    instants = valid.where(buy | view).groupBy(*PAIR, "ts").agg(
+        F.count_if(buy).alias("_buys"), F.count_if(view).alias("_views")
+    )
+    cut = instants.where(F.col("_buys") > 0).groupBy(*PAIR).agg(
+        F.min("ts").alias("cutoff_time"), F.min_by("_buys", "ts").cast("bigint").alias("tied_purchases")
+    )
+    after = F.col("ts") > F.col("cutoff_time")
+    stats = instants.join(cut, PAIR).groupBy(*PAIR, "cutoff_time", "tied_purchases").agg(
+        F.min(F.when(after & (F.col("_buys") > 0), F.col("ts"))).alias("next_purchase"),
+        F.sum(F.when(~after, F.col("_views")).otherwise(F.lit(0))).cast("bigint").alias("views_to_cutoff"),
     )
     end = plus_days("cutoff_time", horizon_days)
     last_ts = valid.agg(F.max("ts")).scalar()
-    return cut.join(following, PAIR, "left").select(
+    return stats.select(
         *PAIR,
         "cutoff_time",
         F.coalesce(F.col("next_purchase") <= end, F.lit(False)).cast("int").alias("will_repurchase"),
         (end <= last_ts).alias("label_mature"),
+        "tied_purchases",
+        "views_to_cutoff",
     )
 
 
+def labels_of(valid: DataFrame, horizon_days: int = LABEL_HORIZON_DAYS) -> DataFrame:
+    """Repurchase label of each purchased pair.
+
+    1 when the pair has a purchase in (cutoff, cutoff + horizon]; purchases
+    tied with the cutoff do not count. ``label_mature`` says whether the log
+    reaches the end of the horizon.
+    """
+    return pair_cutoff_stats(valid, horizon_days).select(*PAIR, "cutoff_time", "will_repurchase", "label_mature")
+
+
 def training_rows(valid: DataFrame, horizon_days: int = LABEL_HORIZON_DAYS) -> DataFrame:
-    """One row per purchased pair: the 14 features at its cutoff and its label."""
-    labels = labels_of(valid, horizon_days)
-    probes = labels.select(*PAIR, F.col("cutoff_time").alias("at"), "cutoff_time", "will_repurchase")
-    feats = history_features(valid, probes, [*PAIR, "cutoff_time", "will_repurchase"])
-    return feats.select(*TRAINING_COLUMNS)
+    """One row per purchased pair: the 14 features at its cutoff and its label.
+
+    User-level history comes from one running pass over each user's timeline;
+    the pair-level counts come with the labels (see :func:`pair_cutoff_stats`).
+    """
+    stats = pair_cutoff_stats(valid, horizon_days)
+    probes = stats.select(
+        *PAIR, F.col("cutoff_time").alias("at"), "cutoff_time", "will_repurchase", "tied_purchases", "views_to_cutoff"
+    )
+    feats = history_features(
+        valid, probes, [*PAIR, "cutoff_time", "will_repurchase", "tied_purchases", "views_to_cutoff"], pair=False
+    )
+    return feats.withColumns(
+        {
+            "product_purchase_count": F.col("tied_purchases"),
+            "product_view_count": F.col("views_to_cutoff"),
+            "repeat_purchase_count": repeat_purchase_count("tied_purchases"),
+        }
+    ).select(*TRAINING_COLUMNS)
 
 
 def first_purchase_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
