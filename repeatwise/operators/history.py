@@ -112,63 +112,3 @@ def history_features(
         *[feats[name].alias(name) for name in FEATURE_NAMES],
     )
 
-
-_BEHAVIOUR_SPECS = [
-    ("_n", "sum", "_one"),
-    ("_sum", "sum", "_amt"),
-    ("_max", "max", "_amt"),
-    ("_min", "min", "_amt"),
-    ("_p", "sum", "_purch"),
-    ("_v", "sum", "_view"),
-    ("_spend", "sum", "_pamt"),
-    ("_first_p", "min", "_pts"),
-    ("_last_p", "max", "_pts"),
-    ("_weekend", "sum", "_wknd"),
-    ("_dv", "sum", "_dv1"),
-    ("_dp", "sum", "_dp1"),
-]
-
-
-def behaviour_history(events: DataFrame, probes: DataFrame, chunk_width=None) -> DataFrame:
-    """Raw per-user behaviour aggregates over events with ts <= at, for every probe (user_id, at).
-
-    Distinct products seen are counted with first-seen markers: one extra row
-    per (user, product) at its first view and one at its first purchase, so a
-    running sum of markers is the running number of distinct products.
-    Returns the probe columns and ``_n, _sum, _max, _min, _p, _v, _spend,
-    _first_p, _last_p, _weekend, _dv, _dp``.
-    """
-    purchase = F.col("event_type") == F.lit("purchase")
-    view = F.col("event_type") == F.lit("view")
-    zero = F.lit(0).cast("bigint")
-    blank = {
-        "_one": zero, "_amt": F.lit(None).cast("double"), "_purch": zero, "_view": zero,
-        "_pamt": F.lit(0.0), "_pts": F.lit(None).cast("bigint"), "_wknd": zero, "_dv1": zero, "_dp1": zero,
-    }
-    cols = list(blank)
-
-    def rows(df: DataFrame, t: F.Column, is_probe: bool, **measures) -> DataFrame:
-        vals = {**blank, **measures}
-        return df.select("user_id", t.alias("_t"), F.lit(is_probe).alias("_is_probe"), *[vals[c].alias(c) for c in cols])
-
-    ev = rows(
-        events,
-        F.col("ts"),
-        False,
-        _one=F.lit(1).cast("bigint"),
-        _amt=F.col("amount"),
-        _purch=purchase.cast("bigint"),
-        _view=view.cast("bigint"),
-        _pamt=F.when(purchase, F.col("amount")).otherwise(F.lit(0.0)),
-        _pts=F.when(purchase, epoch_micros("ts")),
-        _wknd=(purchase & (F.weekday("ts") >= 5)).cast("bigint"),
-    )
-    firsts = events.groupBy("user_id", "product_id").agg(
-        F.min(F.when(view, F.col("ts"))).alias("_fv"), F.min(F.when(purchase, F.col("ts"))).alias("_fp")
-    )
-    fv = rows(firsts.where(F.col("_fv").isNotNull()), F.col("_fv"), False, _dv1=F.lit(1).cast("bigint"))
-    fp = rows(firsts.where(F.col("_fp").isNotNull()), F.col("_fp"), False, _dp1=F.lit(1).cast("bigint"))
-    pr = rows(probes, F.col("at"), True)
-    line = ev.unionByName(fv).unionByName(fp).unionByName(pr)
-    line = running_aggregate(line, ["user_id"], "_t", _BEHAVIOUR_SPECS, chunk_of("_t", parse_width(configured_chunk_width(events.sparkSession, chunk_width))))
-    return line.where(F.col("_is_probe")).select("user_id", F.col("_t").alias("at"), *[o for o, _, _ in _BEHAVIOUR_SPECS])

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repeatwise.config import (
@@ -26,7 +26,6 @@ from repeatwise.config import (
 )
 from repeatwise.functions.features import is_purchase, zero_if_missing
 from repeatwise.functions.time import MICROS_PER_DAY, epoch_micros, iso_text, ntz, plus_days, plus_seconds
-from repeatwise.operators.history import behaviour_history
 from repeatwise.operators.latest import asof_latest, latest_per_key
 from repeatwise.plans.training import labels_of
 from repeatwise.schemas import USER_FEATURE_LOG
@@ -220,6 +219,77 @@ def refresh_user_behavior_view(
     return table.where((F.col("feature_timestamp") == ntz(as_of)) & (F.col("created_timestamp") == ntz(run)))
 
 
+def daily_behaviour_snapshots(valid: DataFrame, start: str, end: str) -> DataFrame:
+    """Raw behaviour aggregates at each day start S in [start, end] for users active in [S - 1 day, S).
+
+    Snapshots sit on day boundaries, so the history at S is everything up to
+    the end of the day before plus the events stamped exactly at S. Events
+    are first summed per (user, day) (with the midnight part kept apart), then
+    a running window over each user's days (at most one row per day, however
+    active the user is) gives the totals through each day.
+    """
+    buy, view = is_purchase(), F.col("event_type") == F.lit("view")
+    day = F.to_date("ts")
+    midnight = F.col("ts") == day.cast("timestamp_ntz")
+    us = epoch_micros("ts")
+    measures = {
+        "_n": (F.lit(1), "sum"),
+        "_sum": (F.col("amount"), "sum"),
+        "_max": (F.col("amount"), "max"),
+        "_min": (F.col("amount"), "min"),
+        "_p": (buy.cast("bigint"), "sum"),
+        "_v": (view.cast("bigint"), "sum"),
+        "_spend": (F.when(buy, F.col("amount")).otherwise(F.lit(0.0)), "sum"),
+        "_first_p": (F.when(buy, us), "min"),
+        "_last_p": (F.when(buy, us), "max"),
+        "_weekend": ((buy & (F.weekday("ts") >= 5)).cast("bigint"), "sum"),
+    }
+    agg = {"sum": F.sum, "max": F.max, "min": F.min}
+    daily = valid.groupBy("user_id", day.alias("_day")).agg(
+        *[agg[kind](expr).alias(name) for name, (expr, kind) in measures.items()],
+        *[agg[kind](F.when(midnight, expr)).alias(f"{name}_mid") for name, (expr, kind) in measures.items()],
+    )
+    firsts = valid.groupBy("user_id", "product_id").agg(
+        F.min(F.when(view, F.col("ts"))).alias("_fv"), F.min(F.when(buy, F.col("ts"))).alias("_fp")
+    )
+    marks = firsts.select(
+        "user_id",
+        F.explode(
+            F.array(
+                F.struct(F.lit("v").alias("kind"), F.col("_fv").alias("t")),
+                F.struct(F.lit("p").alias("kind"), F.col("_fp").alias("t")),
+            )
+        ).alias("m"),
+    ).where(F.col("m.t").isNotNull())
+    mday, mmid = F.to_date("m.t"), F.col("m.t") == F.to_date("m.t").cast("timestamp_ntz")
+    marked = marks.groupBy("user_id", mday.alias("_day")).agg(
+        F.count_if(F.col("m.kind") == "v").alias("_dv"),
+        F.count_if(F.col("m.kind") == "p").alias("_dp"),
+        F.count_if((F.col("m.kind") == "v") & mmid).alias("_dv_mid"),
+        F.count_if((F.col("m.kind") == "p") & mmid).alias("_dp_mid"),
+    )
+    # Every first view or purchase is an event of its day, so marked days are active days.
+    days = daily.join(marked, ["user_id", "_day"], "left").fillna(0, subset=["_dv", "_dp", "_dv_mid", "_dp_mid"])
+    kinds = {**{n: k for n, (_, k) in measures.items()}, "_dv": "sum", "_dp": "sum"}
+    through = Window.partitionBy("user_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = days.select(
+        "user_id",
+        F.date_add("_day", 1).alias("_snap_day"),
+        *[agg[k](F.col(n)).over(through).alias(n) for n, k in kinds.items()],
+    ).where((F.col("_snap_day") >= F.lit(start).cast("date")) & (F.col("_snap_day") <= F.lit(end).cast("date")))
+    mids = days.select("user_id", F.col("_day").alias("_snap_day"), *[F.col(f"{n}_mid").alias(f"_mid{n}") for n in kinds])
+    both = totals.join(mids, ["user_id", "_snap_day"], "left")
+
+    def plus(n: str, k: str) -> F.Column:
+        if k == "sum":
+            return F.col(n) + F.coalesce(F.col(f"_mid{n}"), F.lit(0))
+        return (F.greatest if k == "max" else F.least)(F.col(n), F.col(f"_mid{n}"))
+
+    return both.select(
+        "user_id", F.col("_snap_day").cast("timestamp_ntz").alias("at"), *[plus(n, k).alias(n) for n, k in kinds.items()]
+    )
+
+
 def backfill_user_behavior_view(
     spark: SparkSession,
     folder: str,
@@ -229,20 +299,12 @@ def backfill_user_behavior_view(
 ) -> DataFrame:
     """Daily snapshots from ``start`` to ``end``: one per user active on the day before.
 
-    Each snapshot covers the user's whole history up to its time. All days are
-    answered by one pass over each user's timeline (see
-    :func:`repeatwise.operators.history.behaviour_history`); rerunning a day
-    replaces that day's partition.
+    Each snapshot covers the user's whole history up to its time (see
+    :func:`daily_behaviour_snapshots`); rerunning a day replaces that day's
+    partition.
     """
     run = utc_now()
-    valid = valid_events(spark, folder)
-    snap_time = plus_days(F.to_date("ts").cast("timestamp_ntz"), 1)
-    probes = (
-        valid.select("user_id", snap_time.alias("at"))
-        .where((F.col("at") >= ntz(f"{start} 00:00:00")) & (F.col("at") <= ntz(f"{end} 00:00:00")))
-        .distinct()
-    )
-    hist = behaviour_history(valid, probes)
+    hist = daily_behaviour_snapshots(valid_events(spark, folder), start, end)
     cols = _behaviour_columns(F.col("at"))
     snaps = hist.select(
         "user_id",

@@ -112,3 +112,21 @@ def test_purchase_gap_ignores_tied_purchases(spark, folder):
     assert gaps[7]["prev_ts"] is None and gaps[8]["prev_ts"] is None and gaps[9]["prev_ts"] is None
     assert gaps[4]["gap_days"] == 4
     assert gaps[5]["gap_days"] == 25  # 25 days 22 hours after event 4
+
+
+def test_backfill_includes_events_stamped_exactly_at_the_snapshot(spark, tmp_path):
+    rows = [
+        (1, "m1", "p1", "purchase", 10.0, datetime(2024, 3, 1, 15, 0)),
+        (2, "m1", "p2", "view", 0.0, datetime(2024, 3, 2, 0, 0)),
+        (3, "m1", "p1", "purchase", 5.0, datetime(2024, 3, 2, 0, 0)),
+        (4, "m1", "p3", "view", 0.0, datetime(2024, 3, 2, 0, 0, 1)),
+    ]
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, SHOP_EVENTS).write.parquet(f"{folder}/shop_events.parquet")
+    snaps = {r["feature_timestamp"]: r for r in store.backfill_user_behavior_view(spark, folder, start="2024-03-01", end="2024-03-03").collect()}
+    first = snaps[datetime(2024, 3, 2)]
+    assert (first["event_count"], first["purchase_count"], first["total_spend"]) == (3, 2, 15.0)
+    assert (first["distinct_products_viewed"], first["distinct_products_purchased"]) == (1, 1)
+    assert first["days_since_last_purchase"] == 0
+    second = snaps[datetime(2024, 3, 3)]
+    assert (second["event_count"], second["distinct_products_viewed"]) == (4, 2)
