@@ -119,8 +119,9 @@ CHUNK_CONF = "spark.repeatwise.chunkWidth"
 WORKSPACE_CONF = "spark.repeatwise.workspace"
 
 # Part of the name of every table derived once per input version (valid
-# events, training rows, cross-validation results); change it whenever the
-# logic that builds them changes, so older copies are never read.
+# events, training rows, cross-validation results) and of every stream's
+# output folder; change it whenever the logic that builds them or a stream's
+# state layout changes, so older copies and checkpoints are never reused.
 DERIVED_TABLE_VERSION = "1"
 
 

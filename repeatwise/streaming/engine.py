@@ -35,7 +35,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from repeatwise.config import BUFFER_CAPS, output_path
+from repeatwise.config import BUFFER_CAPS, DERIVED_TABLE_VERSION, output_path
 from repeatwise.plans.serving import features_from_buffer
 from repeatwise.plans.store import compacted_pairs, live_pairs
 from repeatwise.schemas import PAIR_FEATURE_WRITES
@@ -113,7 +113,7 @@ def buffer_updater(caps: dict[str, int]):
 
 
 def engine_dir(spark: SparkSession, folder: str) -> str:
-    return output_path(spark, folder, "feature_engine")
+    return output_path(spark, folder, f"feature_engine-v{DERIVED_TABLE_VERSION}")
 
 
 def run_feature_engine(
