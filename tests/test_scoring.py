@@ -79,3 +79,22 @@ def test_live_rows_expire_after_an_hour(spark, folder):
     cache = store.export_pair_feature_cache(spark, folder, as_of="2024-02-01 10:30:00").first()
     assert cache["cache_key"] == "features:u1:p1"
     assert '"last_updated":"2024-02-01T10:00:00"' in cache["cache_value"]
+
+
+def test_batch_scores_follow_their_vectors(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    scored = scoring.score_request_batch(spark, folder)
+    rows = scored.collect()
+    assert rows and all(0.0 <= r["repeat_purchase_probability"] <= 1.0 for r in rows)
+    fallback = {r["repeat_purchase_probability"] for r in rows if r["feature_source"] == "fallback"}
+    assert len(fallback) <= 1
+    by_vector = {}
+    for r in rows:
+        key = tuple(sorted(r["features_used"].items()))
+        by_vector.setdefault(key, set()).add(r["repeat_purchase_probability"])
+    assert all(len(p) == 1 for p in by_vector.values())
+    bands = {r["request_id"]: (r["repeat_purchase_probability"], r["confidence"]) for r in rows}
+    for p, band in bands.values():
+        assert band == ("high" if p < 0.3 or p > 0.7 else "low" if 0.4 <= p <= 0.6 else "medium")
+    accepted = scoring.validate_score_requests(spark, folder).where(F.col("accepted")).count()
+    assert len(rows) == accepted
