@@ -36,6 +36,7 @@ from pyspark.sql.types import (
 )
 
 from repeatwise.config import BUFFER_CAPS, DERIVED_TABLE_VERSION, output_path
+from repeatwise.operators.combine import merge_single_rows
 from repeatwise.plans.serving import features_from_buffer
 from repeatwise.plans.store import compacted_pairs, live_pairs
 from repeatwise.schemas import PAIR_FEATURE_WRITES
@@ -188,4 +189,39 @@ def live_stream_pair_features(spark: SparkSession, folder: str, as_of: datetime
     return live_pairs(pair_feature_log(spark, engine_dir(spark, folder)), as_of)
 
 
-__all__ = ["run_feature_engine", "stream_user_buffers", "stream_pair_features"]
+__all__ = ["run_feature_engine", "stream_user_buffers", "stream_pair_features", "stream_state_stats"]
+
+
+def engine_state_stats(spark: SparkSession, out_dir: str, as_of: datetime | str, caps: dict[str, int] = BUFFER_CAPS) -> DataFrame:
+    """Health counts read from the engine's checkpointed state and its pair feature log.
+
+    The state holds, per user, every record still in one of the buffers; the
+    'all' buffer is the newest ``caps['all']`` of them, so its size is
+    min(records, cap), and a user holds purchases or views exactly when a
+    stored record has that type.
+    """
+    state = spark.read.format("statestore").load(f"{out_dir}/_checkpoint")
+    layout = "struct<columns: array<string>, data: array<array<string>>>"
+    held = state.select(F.from_json(F.col("value.groupState.records_json"), layout).alias("s"))
+    kind = F.array_position(F.col("s.columns"), "event_type").cast("int") - 1
+    per_user = held.select(
+        F.size("s.data").alias("_n"),
+        F.exists("s.data", lambda r: r[kind] == F.lit("purchase")).alias("_p"),
+        F.exists("s.data", lambda r: r[kind] == F.lit("view")).alias("_v"),
+    )
+    users = per_user.agg(
+        F.count(F.lit(1)).alias("active_users"),
+        F.coalesce(F.sum(F.least(F.col("_n"), F.lit(caps["all"]))), F.lit(0)).cast("bigint").alias("retained_events"),
+        F.count_if(F.col("_p") & F.lit(caps["purchase"] > 0)).alias("users_with_purchases"),
+        F.count_if(F.col("_v") & F.lit(caps["view"] > 0)).alias("users_with_views"),
+    )
+    live = live_pairs(pair_feature_log(spark, out_dir), as_of).agg(F.count(F.lit(1)).alias("live_cache_rows"))
+    return merge_single_rows(live, users)
+
+
+def stream_state_stats(spark: SparkSession, folder: str, as_of: datetime | str = "2026-06-30 12:00:00") -> DataFrame:
+    """Consume the event stream, then report live pair rows, active users, retained events and users
+    holding purchases or views, read from the engine's own fault-tolerant state."""
+    out_dir = engine_dir(spark, folder)
+    run_feature_engine(spark, read_stream(spark, folder, "event_messages"), out_dir)
+    return engine_state_stats(spark, out_dir, as_of)

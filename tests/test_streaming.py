@@ -106,3 +106,12 @@ def test_stream_buffers_equal_batch_ranking(spark, data_dir, stream_folder, scra
     cols = ["user_id", "product_id", *FEATURE_NAMES]
     assert current.select(*cols).exceptAll(batch.select(*cols)).count() == 0
     assert batch.select(*cols).exceptAll(current.select(*cols)).count() == 0
+
+    # Health counts read from the checkpointed state agree with the buffers.
+    stats = engine.engine_state_stats(spark, out, "2026-07-01 00:00:00", caps).first()
+    assert stats["active_users"] == got.select("user_id").distinct().count()
+    assert stats["retained_events"] == got.where(F.col("buffer") == "all").count()
+    assert stats["users_with_purchases"] == got.where(F.col("buffer") == "purchase").select("user_id").distinct().count()
+    assert stats["users_with_views"] == got.where(F.col("buffer") == "view").select("user_id").distinct().count()
+    # Pairs that left a buffer keep their last row until it expires, so every written pair is live here.
+    assert stats["live_cache_rows"] == compacted_pairs(log).count()
