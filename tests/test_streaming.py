@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import os
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
@@ -115,3 +117,33 @@ def test_stream_buffers_equal_batch_ranking(spark, data_dir, stream_folder, scra
     assert stats["users_with_views"] == got.where(F.col("buffer") == "view").select("user_id").distinct().count()
     # Pairs that left a buffer keep their last row until it expires, so every written pair is live here.
     assert stats["live_cache_rows"] == compacted_pairs(log).count()
+
+
+def test_published_messages_parse_back_to_the_events(spark, data_dir):
+    from repeatwise.plans import events
+    from repeatwise.sources.events import valid_events
+
+    folder = f"{data_dir}/odd"
+    published = events.publish_events_keyed_json(spark, folder)
+    as_records = published.select(
+        F.lit(0).alias("kafka_partition"), F.col("event_id").alias("kafka_offset"), "msg_key", "msg_value"
+    )
+    parsed = ingest.parse_messages(as_records)
+    assert parsed.where(F.col("reason").isNotNull()).count() == 0
+    back = parsed.select(F.col("kafka_offset").alias("event_id"), "user_id", "product_id", "event_type", "amount", "ts")
+    original = valid_events(spark, folder)
+    assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+    assert published.where(F.col("msg_key") != F.get_json_object("msg_value", "$.user_id")).count() == 0
+
+
+def test_late_events_match_brute_force(spark, data_dir):
+    accepted_df = ingest.accepted_events(ingest.parsed_message_table(spark, f"{data_dir}/sf0.01"))
+    accepted = accepted_df.toPandas()
+    got = {(r["kafka_partition"], r["kafka_offset"]): (r["kind"], r["delay_seconds"]) for r in ingest.late_events(accepted_df).collect()}
+    want = {}
+    for r in accepted.itertuples():
+        delay = (r.broker_ts - r.ts).total_seconds()
+        kind = "stale" if r.ts < r.broker_ts - pd.Timedelta(days=30) else "future" if r.ts > r.broker_ts else None
+        if kind:
+            want[(r.kafka_partition, r.kafka_offset)] = (kind, math.floor(delay))
+    assert got == want and want
