@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from repeatwise.config import FEATURE_NAMES, configured_chunk_width
 from repeatwise.functions.features import mean_or_zero, repeat_purchase_count, view_to_purchase_ratio
 from repeatwise.functions.time import MICROS_PER_DAY, chunk_of, epoch_micros, parse_width
-from repeatwise.operators.running import running_aggregate
+from repeatwise.operators.running import running_aggregate, running_aggregates_by_user_and_pair
 
 _USER_SPECS = [
     ("event_count", "sum", "_one"),
@@ -83,10 +83,10 @@ def history_features(
     width = parse_width(configured_chunk_width(events.sparkSession, chunk_width))
     line = _timeline(events, probes, probe_cols)
     chunk = chunk_of("_t", width)
-    line = running_aggregate(line, ["user_id"], "_t", _USER_SPECS, chunk)
     if pair:
-        line = running_aggregate(line, ["user_id", "product_id"], "_t", _PAIR_SPECS, chunk)
+        line = running_aggregates_by_user_and_pair(line, ["user_id"], ["product_id"], "_t", _USER_SPECS, _PAIR_SPECS, chunk)
     else:
+        line = running_aggregate(line, ["user_id"], "_t", _USER_SPECS, chunk)
         line = line.withColumns({out: F.lit(0).cast("bigint") for out, _, _ in _PAIR_SPECS})
     at = line.where(F.col("_is_probe"))
     n = F.col("event_count")

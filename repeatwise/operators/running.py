@@ -141,3 +141,60 @@ def sliding_aggregate(
             for out, kind, _ in specs
         ],
     )
+
+
+def running_aggregates_by_user_and_pair(
+    df: DataFrame,
+    user_keys: Sequence[str],
+    pair_keys: Sequence[str],
+    order_col: str,
+    user_specs: Sequence[Spec],
+    pair_specs: Sequence[Spec],
+    chunk: Column,
+) -> DataFrame:
+    """Running aggregates per user and per (user, pair) with a single shuffle of the rows.
+
+    Same results as :func:`running_aggregate` applied with ``user_keys`` and
+    then with ``user_keys + pair_keys``. The totals of earlier chunks travel
+    as "carry" rows: one per (user, chunk) and one per (user, pair, chunk),
+    unioned into the rows and ordered first in their chunk, so both running
+    windows (partitioned by (user, chunk) and by (user, chunk, pair)) find
+    them in place. Rows are shuffled once, by (user, chunk); pair keys of
+    real rows must not be null.
+    """
+    ukeys, pkeys = list(user_keys), list(pair_keys)
+    cols = df.columns
+    c = "_chunk"
+    data = df.withColumn(c, chunk)
+    def carry(keys: list[str], specs: Sequence[Spec]) -> DataFrame:
+        totals = data.groupBy(*keys, c).agg(*[_AGG[k](F.col(src)).alias(f"_t_{out}") for out, k, src in specs])
+        earlier = Window.partitionBy(*keys).orderBy(c).rowsBetween(Window.unboundedPreceding, -1)
+        return totals.select(*keys, c, *[_AGG[k](F.col(f"_t_{out}")).over(earlier).alias(f"_c_{out}") for out, k, _ in specs])
+
+    def as_rows(frame: DataFrame, specs: Sequence[Spec], is_user: bool) -> DataFrame:
+        values = {f"_c_{out}": F.col(f"_c_{out}") for out, _, _ in specs}
+        out_cols = [F.col(k) for k in ukeys]
+        out_cols += [F.lit(None).cast(data.schema[k].dataType).alias(k) if is_user else F.col(k) for k in pkeys]
+        out_cols += [F.col(c), F.lit(0).alias("_first")]
+        for out, _, _ in [*user_specs, *pair_specs]:
+            if f"_c_{out}" in values:
+                out_cols.append(F.col(f"_c_{out}").alias(f"_m_{out}"))
+        return frame.select(*out_cols)
+
+    real = data.select(
+        *cols, c, F.lit(1).alias("_first"), *[F.col(src).alias(f"_m_{out}") for out, _, src in [*user_specs, *pair_specs]]
+    )
+    line = real.unionByName(as_rows(carry(ukeys, user_specs), user_specs, True), allowMissingColumns=True)
+    line = line.unionByName(as_rows(carry(ukeys + pkeys, pair_specs), pair_specs, False), allowMissingColumns=True)
+    order = [F.col("_first"), F.col(order_col)]
+    by_user = Window.partitionBy(*ukeys, c).orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    by_pair = Window.partitionBy(*ukeys, c, *pkeys).orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    framed = line.select(
+        *cols,
+        "_first",
+        *[_AGG[k](F.col(f"_m_{out}")).over(by_user).alias(out) for out, k, _ in user_specs],
+        *[_AGG[k](F.col(f"_m_{out}")).over(by_pair).alias(out) for out, k, _ in pair_specs],
+    )
+    return framed.where(F.col("_first") == 1).select(
+        *cols, *[(F.coalesce(F.col(out), F.lit(0)) if k == "sum" else F.col(out)).alias(out) for out, k, _ in [*user_specs, *pair_specs]]
+    )

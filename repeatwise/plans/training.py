@@ -26,7 +26,7 @@ from repeatwise.config import (
 from repeatwise.functions.features import is_purchase, repeat_purchase_count
 from repeatwise.functions.time import chunk_of, ntz, parse_width, plus_days
 from repeatwise.operators.history import history_features
-from repeatwise.operators.running import running_aggregate
+from repeatwise.operators.running import running_aggregate, running_aggregates_by_user_and_pair
 from repeatwise.sources.events import quarantined_events_of, raw_events, valid_events
 from repeatwise.sources.tables import materialized, read_table, table_path, write_table
 
@@ -247,9 +247,10 @@ def running_history(spark: SparkSession, folder: str, chunk_width=None) -> DataF
         F.when(buy, F.col("amount")).otherwise(F.lit(0.0)).alias("_spend"),
     )
     chunk = chunk_of("ts", parse_width(configured_chunk_width(valid.sparkSession, chunk_width)))
-    data = running_aggregate(
+    data = running_aggregates_by_user_and_pair(
         data,
         ["user_id"],
+        ["product_id"],
         "ts",
         [
             ("run_event_count", "sum", "_one"),
@@ -257,12 +258,6 @@ def running_history(spark: SparkSession, folder: str, chunk_width=None) -> DataF
             ("run_view_count", "sum", "_view"),
             ("run_spend", "sum", "_spend"),
         ],
-        chunk,
-    )
-    data = running_aggregate(
-        data,
-        ["user_id", "product_id"],
-        "ts",
         [("run_product_purchase_count", "sum", "_purch"), ("run_product_view_count", "sum", "_view")],
         chunk,
     )

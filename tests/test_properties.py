@@ -10,7 +10,11 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from repeatwise.config import CHUNK_CONF, FEATURE_NAMES, USER_VIEW_COUNT_FEATURES, USER_VIEW_FEATURES
+from repeatwise.functions.time import chunk_of, parse_width
+from repeatwise.operators.running import running_aggregates_by_user_and_pair
 from repeatwise.plans.serving import trailing_serving_features
 from repeatwise.plans.store import snapshot_asof
 from repeatwise.plans.training import training_rows
@@ -133,3 +137,28 @@ def test_asof_snapshot_matches_brute_force(spark, snapshots, requests):
         cts = [ct for ft, ct in cands if ft == best_ft]
         best_ct = max((ct for ct in cts if ct is not None), default=None)
         assert got[i] == (best_ft, best_ct)
+
+
+row = st.tuples(st.sampled_from(["a", "b"]), st.sampled_from(["x", "y", None]), st.sampled_from(INSTANTS), st.sampled_from([1.0, 2.5, -3.0]))
+
+
+@pytest.mark.parametrize("width", ["6 hours", "1 day", "10 days"])
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(row, min_size=1, max_size=25))
+def test_user_and_pair_running_totals_match_brute_force(spark, width, rows):
+    data = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "id long, u string, p string, t timestamp_ntz, v double")
+    out = running_aggregates_by_user_and_pair(
+        data.withColumn("one", F.lit(1).cast("bigint")),
+        ["u"],
+        ["p"],
+        "t",
+        [("n", "sum", "one"), ("vmax", "max", "v"), ("vmin", "min", "v")],
+        [("pn", "sum", "one"), ("psum", "sum", "v")],
+        chunk_of("t", parse_width(width)),
+    )
+    got = {r["id"]: (r["n"], r["vmax"], r["vmin"], r["pn"], r["psum"]) for r in out.collect()}
+    for i, (u, p, t, _) in enumerate(rows):
+        mine = [r for r in rows if r[0] == u and r[2] <= t]
+        pair = [r for r in mine if r[1] == p]
+        want = (len(mine), max(r[3] for r in mine), min(r[3] for r in mine), len(pair), sum(r[3] for r in pair))
+        assert got[i] == pytest.approx(want)
