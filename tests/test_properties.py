@@ -9,7 +9,6 @@ from datetime import datetime, timedelta
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-
 from pyspark.sql import functions as F
 
 from repeatwise.config import CHUNK_CONF, FEATURE_NAMES, USER_VIEW_COUNT_FEATURES, USER_VIEW_FEATURES
