@@ -168,18 +168,22 @@ def pair_feature_log(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{out_dir}/pair_features").select(*[f.name for f in PAIR_FEATURE_WRITES.fields])
 
 
-def stream_user_buffers(spark: SparkSession, folder: str, caps: dict[str, int] = BUFFER_CAPS) -> DataFrame:
+def stream_user_buffers(
+    spark: SparkSession, folder: str, caps: dict[str, int] = BUFFER_CAPS, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Per-user bounded buffers after consuming the whole event stream."""
     out_dir = engine_dir(spark, folder)
-    run_feature_engine(spark, read_stream(spark, folder, "event_messages"), out_dir, caps)
+    run_feature_engine(spark, read_stream(spark, folder, "event_messages", max_files_per_trigger), out_dir, caps)
     return read_buffers(spark, out_dir)
 
 
-def stream_pair_features(spark: SparkSession, folder: str, as_of: datetime | str | None = None) -> DataFrame:
+def stream_pair_features(
+    spark: SparkSession, folder: str, as_of: datetime | str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Consume the event stream, keep pair features fresh, and return the current row of every pair
     with its write count and expiry (rows expire an hour after their last write)."""
     out_dir = engine_dir(spark, folder)
-    run_feature_engine(spark, read_stream(spark, folder, "event_messages"), out_dir, as_of=as_of)
+    run_feature_engine(spark, read_stream(spark, folder, "event_messages", max_files_per_trigger), out_dir, as_of=as_of)
     current = compacted_pairs(pair_feature_log(spark, out_dir))
     return current.withColumn("expires_at", F.timestamp_add("SECOND", F.lit(3600), F.col("last_updated")))
 
