@@ -13,6 +13,11 @@ The final value is the combination of the two. Every heavy step is
 partitioned by (key, chunk), so a hot key is spread over as many tasks as it
 has chunks. The aggregates must be decomposable: sum, min or max (a count is
 a sum of ones; a "latest row" is the max of a struct led by its time).
+
+:func:`running_aggregate` joins the earlier-chunk totals back;
+:func:`running_aggregates_by_user_and_pair` carries them as extra rows so that
+user and (user, pair) totals share one shuffle; :func:`sliding_aggregate`
+handles a trailing window of fixed length.
 """
 
 from __future__ import annotations
