@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repeatwise.llm.tables import read
+from repeatwise.llm.tables import free_name, read
 from repeatwise.llm.words import slices, text_bytes
 
 #: Labelled documents that a model is trained on at most, and the longest of them in characters.
@@ -24,8 +24,8 @@ TRAINING_CHARS = 20_000
 BUCKETS = 1 << 13
 DIMENSIONS = 16
 EPOCHS = 12
-#: Share of the calibration texts that the model gets right but rejects.
-REJECTED = 0.002
+#: Texts are rejected below this share of the score that all but one in a thousand well-classified texts reach.
+REJECTION = 0.6
 #: Label of texts without any letter.
 UNDETERMINED = "und"
 
@@ -118,7 +118,7 @@ def train_language_model(texts: list[str], languages: list[str], seed: int = 7)
     scale = max((0.25, 0.5, 1.0, 2.0, 4.0), key=likelihood)
     scores = _softmax(scale * raw_scores)
     right = scores.max(axis=1)[scores.argmax(axis=1) == label[check]]
-    return LanguageModel(names, logits, bias, scale, float(np.quantile(right, REJECTED)) * 0.9 if len(right) else 0.0)
+    return LanguageModel(names, logits, bias, scale, REJECTION * float(np.quantile(right, 0.001)) if len(right) else 0.0)
 
 
 def fit_language_model(labelled: DataFrame, text: str = "text", language: str = "lang", rows: int = TRAINING_ROWS) -> LanguageModel:
@@ -140,11 +140,13 @@ def has_letter(text: Column) -> Column:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """The rows of `docs` with a new column `language`: a struct of name, score and accepted.
+    """The rows of `docs` with a new last column: a struct of name, score and accepted.
 
     Null texts and texts without a letter get the name `und` and the score 0 and are not accepted; nor are
-    texts whose score is below the model's least. A column `language` that `docs` has already is replaced.
+    texts whose score is below the model's least. The column is named `language`, with underscores appended where
+    `docs` has that name already.
     """
+    name = free_name(docs, "language")
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a table of BUCKETS rows, whatever the data
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,16 +154,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
         for batch in (part for whole in batches for part in slices(whole, text)):
             best, score = model.predict(batch.column(text))
             found = pa.StructArray.from_arrays([pa.array(model.languages).take(pa.array(best)).cast(pa.string()), pa.array(score)], ["name", "score"])
-            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, "language"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, name])
 
-    docs = docs.drop("language")
-    found = docs.mapInArrow(predict, docs.withColumn("language", F.lit(None).cast("struct<name: string, score: double>")).schema)
+    found = docs.mapInArrow(predict, docs.withColumn(name, F.lit(None).cast("struct<name: string, score: double>")).schema)
     known = has_letter(F.col(text))
-    score = F.when(known, F.least(F.col("language.score"), F.lit(1.0))).otherwise(0.0)
+    score = F.when(known, F.least(F.col(name)["score"], F.lit(1.0))).otherwise(0.0)
     return found.withColumn(
-        "language",
+        name,
         F.struct(
-            F.when(known, F.col("language.name")).otherwise(UNDETERMINED).alias("name"), score.alias("score"), (known & (score >= model.least_score)).alias("accepted")
+            F.when(known, F.col(name)["name"]).otherwise(UNDETERMINED).alias("name"), score.alias("score"), (known & (score >= model.least_score)).alias("accepted")
         ),
     )
 

@@ -30,6 +30,7 @@ PARTS = 1024
 #: Any prime above the number of blocks of a source makes `number * prime`, modulo that number, a permutation.
 _PRIMES = (2**61 - 1, 10**18 + 3)
 _WORD = r"[^\x20\x09-\x0D]+"
+_WORDS = r"(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+){1,"
 
 
 def word_count(text: Column) -> Column:
@@ -60,13 +61,14 @@ def source_targets(sizes: DataFrame, budget: float = BUDGET, weights: tuple = WE
     )
 
 
-def lay_out(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text", parts: int = PARTS) -> DataFrame:
-    """Each row's place in its source: doc_id, source, size in words, `part` and `row` (unique in a source), `start` (words before it).
+def lay_out(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text", parts: int = PARTS, with_text: bool = False) -> DataFrame:
+    """Each row's place in its source: doc_id, source, size in words, `part` and `row` (unique in a source), `start` (words before it), on demand text.
 
     Rows are ordered by a hash of the id, so that a source that holds most rows is laid out by many tasks.
     Equal rows are interchangeable; each gets a place of its own.
     """
-    sized = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size")).withColumn(
+    kept = [F.col(text).alias("text")] if with_text else []
+    sized = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), *kept).withColumn(
         "part", F.pmod(F.xxhash64("doc_id", "size"), F.lit(parts)).cast("int")
     )
     in_part = Window.partitionBy("source", "part").orderBy("doc_id", "size")
@@ -80,14 +82,14 @@ def lay_out(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", tex
         sized.withColumn("row", F.row_number().over(in_part))
         .withColumn("before", F.sum("size").over(in_part.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
         .join(offsets, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("at")))
-        .select("doc_id", "source", "size", "part", "row", (F.col("offset") + F.col("before")).alias("start"))
+        .select("doc_id", "source", "size", "part", "row", (F.col("offset") + F.col("before")).alias("start"), *(["text"] if with_text else []))
     )
 
 
 def mix_sources(placed: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
-    """The mix as pieces of documents: shard, source, slot, number (of the block), part, row, first_word, words.
+    """The mix as pieces of documents: shard, source, slot, number (of the block), doc_id, part, row, first_word, words.
 
-    `placed` comes from `lay_out`, `targets` from `source_targets`. A source's last, shorter block keeps its
+    `placed` comes from `lay_out`, `targets` from `source_targets`. If `placed` has texts, so do the pieces. A source's last, shorter block keeps its
     place in every pass, and its last slot is cut to the words that its target still lacks, so that each source
     gives its target to the word. The same rows and seed give the same mix.
     """
@@ -111,20 +113,35 @@ def mix_sources(placed: DataFrame, targets: DataFrame, block_words: int = BLOCK_
         .withColumn("shard", F.pmod(F.xxhash64("of", "slot", F.lit(seed)), F.lit(shards)).cast("int"))
     )
     end = F.col("start") + F.col("size")
+    first = F.floor(F.col("start") / block_words)
+    with_text = "text" in placed.columns
+    if with_text:
+        texts = F.posexplode(_cut(F.col("text"), block_words - F.col("start") % block_words, block_words)).alias("place", "piece")
+        blocks = placed.filter("size > 0").select("doc_id", "source", "part", "row", "size", "start", texts).withColumn("block", first + F.col("place"))
+    else:
+        blocks = placed.filter("size > 0").withColumn("block", F.explode(F.sequence(first, F.floor((end - 1) / block_words))))
     pieces = (
-        placed.filter("size > 0")
-        .withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))))
+        blocks
         .withColumn("from", F.greatest("start", F.col("block") * block_words))
         .withColumn("to", F.least(end, (F.col("block") + 1) * block_words))
     )
     used = F.least("to", F.col("block") * block_words + F.col("use")) - F.col("from")
+    text = [F.regexp_substr("piece", F.concat(F.lit(_WORDS), F.col("words"), F.lit("}"))).alias("text")] if with_text else []
     return (
         pieces.join(slots, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("number")))
-        .select("shard", "source", "slot", "number", "part", "row", (F.col("from") - F.col("start")).alias("first_word"), used.alias("words"))
+        .withColumn("words", used)
         .filter("words > 0")
+        .select("shard", "source", "slot", "number", "doc_id", "part", "row", (F.col("from") - F.col("start")).alias("first_word"), "words", *text)
     )
 
 
+def _cut(text: Column, head: Column, block_words: int) -> Column:
+    """The text in pieces: one of `head` words, then some of `block_words` and a rest. White space stays with the word before it."""
+    begin = F.regexp_substr(text, F.concat(F.lit(r"^[\x20\x09-\x0D]*" + _WORDS), head, F.lit("}")))
+    rest = F.regexp_extract_all(F.substring(text, F.length(begin) + 1, F.length(text)), F.lit(f"{_WORDS}{block_words}}}"), F.lit(0))
+    return F.concat(F.array(begin), rest)
+
+
 def _permuted(order: Column, blocks: Column, turn: Column, source: Column, seed: int) -> Column:
     """A permutation of the numbers below `blocks`, another one for each source and pass; the number `blocks` itself stays."""
     within = F.greatest(blocks, F.lit(1)).cast("decimal(18,0)")
@@ -133,6 +150,13 @@ def _permuted(order: Column, blocks: Column, turn: Column, source: Column, seed:
     return F.when(order < blocks, reduce(step, _PRIMES, order).cast("long")).otherwise(order)
 
 
+def mixed_texts(docs: DataFrame) -> DataFrame:
+    """The mix of `docs` as rows (shard, slot, source, doc_id, first_word, words, text); those of a slot make up one block."""
+    placed = written(lay_out(docs, with_text=True), "places")
+    targets = written(source_targets(placed.groupBy("source").agg(F.sum("size").alias("source_size"))), "targets")
+    return mix_sources(placed, targets).select("shard", "slot", "source", "doc_id", "first_word", "words", "text")
+
+
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """One row per row of `docs`: doc_id, source, part, row, size, source_size, target, taken (words that the mix takes, repeats counted)."""
     placed = written(lay_out(docs), "places")

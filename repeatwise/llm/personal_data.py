@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repeatwise.llm.spans import SPANS, span_report
-from repeatwise.llm.tables import read
+from repeatwise.llm.tables import free_name, read
 from repeatwise.llm.words import slices
 
 #: Kinds that are always searched, in the order of spans with the same start.
@@ -107,12 +107,10 @@ def find_personal_data(docs: DataFrame, text: str = "text", masked_text: bool =
     """The rows of `docs` with a new column of spans, ordered by start, then as `KINDS` lists them.
 
     Positions count code points; `end` is exclusive. A null text has no spans and stays null. With
-    `masked_text`, the text column has every span replaced by its kind. The new column is named `spans`, with
-    underscores appended where `docs` has that name already.
+    `masked_text`, the text column has every span replaced by its kind. The new column is the last one; it is
+    named `spans`, with underscores appended where `docs` has that name already.
     """
-    name = "spans"
-    while name in docs.columns:
-        name += "_"
+    name = free_name(docs, "spans")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchors = _automaton()
