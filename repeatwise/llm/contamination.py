@@ -1,9 +1,9 @@
 """Benchmark passages in training documents, found through positional postings of their rarest words.
 
-Every benchmark item is cut into windows of consecutive words. The words of the corpus that occur in windows
-are counted, and each window is looked up by its rarest one: the postings of that word, moved by its place in
-the window, are the only positions where the window can start. There the words around each posting must agree
-with the rest of the window.
+Every benchmark item is cut into windows of consecutive words. The words of windows are counted in the corpus.
+The postings of a window's rarest word, moved by its place in the window, are the only positions where the
+window can start; they are intersected with those of the next rarest word. The few documents that are left are
+compared with the whole windows.
 """
 
 from __future__ import annotations
@@ -15,13 +15,13 @@ from repeatwise.llm.tables import ascii_lower, broadcast_if_small, read, written
 
 WINDOW_WORDS = 10
 
-#: ASCII letters and digits, and every character beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: Everything but ASCII letters and digits and the characters beyond ASCII separates words.
+_BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def words(text: Column) -> Column:
     """The words of a text as it spells them; none for null."""
-    return F.coalesce(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)), F.array().cast("array<string>"))
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), _BETWEEN), "")
 
 
 def benchmark_windows(items: DataFrame, window_words: int = WINDOW_WORDS, item_id: str = "item_id", text: str = "text") -> DataFrame:
@@ -37,35 +37,48 @@ def benchmark_windows(items: DataFrame, window_words: int = WINDOW_WORDS, item_i
     )
 
 
-def find_windows(docs: DataFrame, windows: DataFrame, text: str = "text") -> DataFrame:
-    """Occurrences (the other columns of `docs`, first_word, words, item_ids) of windows in the texts of `docs`.
+def find_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """Occurrences (doc_id, text_hash, first_word, words, item_ids) of windows in texts (doc_id, text_hash, text).
 
-    Upper and lower case of A-Z are equal. Repeated rows of `docs` give repeated occurrences.
+    Upper and lower case of A-Z are equal. Repeated rows of `docs` may give repeated occurrences.
     """
-    keys = [c for c in docs.columns if c != text]
     # Looked up in lower case throughout, which is quick; the windows are then compared with A-Z alone folded.
-    terms = written(windows.select(F.explode("window").alias("term")).select(F.lower("term").alias("term")).distinct(), "terms")
-    counts = docs.select(F.explode(words(F.col(text))).alias("word")).select(F.lower("word").alias("term")).join(broadcast_if_small(terms), "term").groupBy("term").count()
-    counts = written(counts, "counts")
-    # A window with a word that the corpus lacks occurs nowhere.
-    placed = windows.select("window", "item_ids", F.posexplode("window").alias("place", "word")).withColumn("term", F.lower("word"))
-    rarest = (
-        placed.join(counts, "term", "left")
+    tokens = lambda: docs.select("doc_id", "text_hash", F.posexplode(words(F.col("text"))).alias("at", "word")).withColumn("term", F.lower("word"))
+    terms = written(windows.select(F.explode("window").alias("word")).select(F.lower("word").alias("term")).distinct(), "terms")
+    counts = written(tokens().select("term").join(broadcast_if_small(terms), "term").groupBy("term").count(), "counts")
+    ranked = (
+        windows.select("window", "item_ids", F.posexplode("window").alias("place", "word"))
+        .withColumn("term", F.lower("word"))
+        .join(counts, "term", "left")
         .groupBy("window")
-        .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "term", "place")).alias("lead"), F.first("item_ids").alias("item_ids"))
-        .filter("lead.count > 0")
-        .select("lead.term", "lead.place", "window", "item_ids")
+        .agg(F.first("item_ids").alias("item_ids"), F.sort_array(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "term", "place"))).alias("terms"))
+        # A window with a word that the corpus lacks occurs nowhere.
+        .filter(F.col("terms")[0]["count"] > 0)
+        .select("window", "item_ids", F.col("terms")[0].alias("rarest"), F.element_at("terms", F.least(F.size("terms"), F.lit(2))).alias("next"))
+    )
+    ranked = written(ranked, "windows")
+    rare = written(ranked.select(F.explode(F.array("rarest.term", "next.term")).alias("term")).distinct(), "terms")
+    postings = written(tokens().select("term", "doc_id", "text_hash", "at").join(broadcast_if_small(rare), "term"), "postings")
+
+    place = lambda name: ranked.select(F.col(f"{name}.term").alias("term"), F.col(f"{name}.place").alias("place"), "window", "item_ids")
+    starts = postings.join(broadcast_if_small(place("rarest")), "term").select("doc_id", "text_hash", (F.col("at") - F.col("place")).alias("start"), "window", "item_ids")
+    others = ranked.select("window", F.col("next.term").alias("next_term"), F.col("next.place").alias("next_place"))
+    starts = starts.filter("start >= 0").join(broadcast_if_small(others), "window").withColumn("next_at", F.col("start") + F.col("next_place")).alias("s")
+    both = (F.col("s.text_hash") == F.col("p.text_hash")) & (F.col("next_at") == F.col("p.at")) & (F.col("next_term") == F.col("p.term"))
+    possible = (
+        starts.join(postings.alias("p"), both & F.col("s.doc_id").eqNullSafe(F.col("p.doc_id")), "left_semi")
+        .groupBy(F.col("doc_id").alias("found_in"), F.col("text_hash").alias("found_hash"))
+        .agg(F.collect_set(F.struct("start", "window", "item_ids")).alias("possible"))
     )
-    rarest = broadcast_if_small(written(rarest, "windows"))
-    around = F.slice("all", F.greatest(F.col("at") + 1 - F.col("place"), F.lit(1)), F.size("window"))
+    possible = written(possible, "possible")
+    agrees = lambda spelled, p: F.transform(F.slice(spelled, p["start"] + 1, F.size(p["window"])), ascii_lower) == p["window"]
+    # The words of a text are bound to a variable, so that they are taken once for all its windows.
+    confirmed = F.transform(F.array(words(F.col("text"))), lambda spelled: F.filter("possible", lambda p: agrees(spelled, p)))[0]
+    same = F.col("doc_id").eqNullSafe(F.col("found_in")) & (F.col("text_hash") == F.col("found_hash"))
     return (
-        docs.select(*(F.col(c).alias(f"key_{i}") for i, c in enumerate(keys)), words(F.col(text)).alias("all"))
-        .select("*", F.posexplode("all").alias("at", "word"))
-        .withColumn("term", F.lower("word"))
-        .join(rarest, "term")
-        .filter(F.col("at") >= F.col("place"))
-        .filter(F.transform(around, ascii_lower) == F.col("window"))
-        .select(*(F.col(f"key_{i}").alias(c) for i, c in enumerate(keys)), (F.col("at") - F.col("place")).alias("first_word"), F.size("window").alias("words"), "item_ids")
+        docs.join(broadcast_if_small(possible, 10_000), same)
+        .select("doc_id", "text_hash", F.explode(confirmed).alias("hit"))
+        .select("doc_id", "text_hash", F.col("hit.start").alias("first_word"), F.size("hit.window").alias("words"), "hit.item_ids")
     )
 
 
@@ -88,7 +101,7 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages of ten words in every text of `documents`."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     found = contaminated_documents(docs, read(spark, folder, "benchmark")).alias("f")
-    sized = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("n_words")).alias("d")
+    sized = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.size(words(F.col("text"))).cast("long").alias("n_words")).alias("d")
     same = F.col("d.doc_id").eqNullSafe(F.col("f.doc_id")) & (F.col("d.text_hash") == F.col("f.text_hash"))
     item_ids = F.coalesce("item_ids", F.array().cast("array<string>"))
     return sized.join(found, same, "left").select(

@@ -29,13 +29,13 @@ PARTS = 1024
 
 #: Any prime above the number of blocks of a source makes `number * prime`, modulo that number, a permutation.
 _PRIMES = (2**61 - 1, 10**18 + 3)
-_WORD = r"[^\x20\x09-\x0D]+"
+_BETWEEN = r"[\x20\x09-\x0D]+"
 _WORDS = r"(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+){1,"
 
 
 def word_count(text: Column) -> Column:
     """Number of runs of characters other than ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long")
+    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), _BETWEEN), "")).cast("long")
 
 
 def source_targets(sizes: DataFrame, budget: float = BUDGET, weights: tuple = WEIGHTS, most: float = MOST_REPEATS) -> DataFrame:
