@@ -128,7 +128,8 @@ def mix_sources(placed: DataFrame, targets: DataFrame, block_words: int = BLOCK_
     used = F.least("to", F.col("block") * block_words + F.col("use")) - F.col("from")
     text = [F.regexp_substr("piece", F.concat(F.lit(_WORDS), F.col("words"), F.lit("}"))).alias("text")] if with_text else []
     return (
-        pieces.join(slots, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("number")))
+        # Slots grow with the corpus, which Spark can't tell from the few targets they come from.
+        pieces.join(slots.hint("merge"), F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("number")))
         .withColumn("words", used)
         .filter("words > 0")
         .select("shard", "source", "slot", "number", "doc_id", "part", "row", (F.col("from") - F.col("start")).alias("first_word"), "words", *text)

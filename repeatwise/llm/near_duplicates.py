@@ -2,12 +2,11 @@
 
 A document's set holds its distinct word shingles. Each coordinate of its signature combines a few minima of
 the set under random hashes; two documents agree in a coordinate with the probability of their similarity to
-the power of that number. Documents are posted under every (coordinate, value). Pairs that meet under a value
-are kept if enough of their minima agree, and confirmed on the full sets.
+the power of that number. Documents are posted under every (coordinate, value). Those that meet under a value
+are candidates if enough of their minima agree, and are confirmed on the full sets.
 
-Large groups are not expanded into pairs. Documents with equal sets are one class. Under every value, classes
-first meet the smallest one only, and each class is confirmed against its best such partner. Pairs that still
-lie in different components after that are then all compared.
+Pairs are compared where they meet and never written: each comparison of two blocks of documents returns for
+each document the smallest one that links lead to. Documents with equal sets are one class throughout.
 """
 
 from __future__ import annotations
@@ -17,17 +16,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repeatwise.llm.components import connected_components
 from repeatwise.llm.tables import broadcast_if_small, read, written
+from repeatwise.llm.zones import paired_zones, smallest_reached
 from repeatwise.llm.words import grams, mix, slices, split_words
 
 #: Minima in a coordinate.
 MINIMA = 4
 #: Most pairs at exactly the least similarity that may fail to meet under any coordinate.
 MISSED = 1e-6
+#: Rows in a block of signatures, and in one of full sets.
+ZONE_ROWS, SET_ROWS = 2048, 256
 #: How far below the least similarity the share of equal minima may lie, in standard deviations.
 SLACK = 5
 
@@ -53,26 +55,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         linkable.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("coordinates").alias("coordinates"), F.first("minima").alias("minima")),
         "classes",
     )
-    postings = written(classes.select("id", F.posexplode("coordinates").alias("coordinate", "value")), "postings")
+    least_equal = percent / 100 - SLACK * math.sqrt(percent / 100 * (1 - percent / 100) / (count * MINIMA))
+    postings = classes.select("id", "minima", F.posexplode("coordinates").alias("coordinate", "value"))
+    met = paired_zones(postings, ["coordinate", "value"], "id", ZONE_ROWS).repartition("coordinate", "value", "low", "high").sortWithinPartitions("coordinate", "value", "low", "high")
+    alike = written(met.mapInArrow(_alike(least_equal), "id long, least long"), "alike")
+    families = written(connected_components(alike), "families")
+
     same_id = linkable.join(classes.select("digest", "id"), "digest").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
+    sets = docs.join(broadcast_if_small(families.select(F.col("id").alias("doc_id"))), "doc_id", "left_semi").mapInArrow(_sets(shingle_words), "id long, shingles array<long>")
+    compared = paired_zones(sets.join(families, "id"), ["component"], "id", SET_ROWS).groupBy("component", "low", "high")
+    links = written(compared.applyInArrow(_confirm(percent), "a long, b long"), "links")
 
-    least_equal = percent / 100 - SLACK * math.sqrt(percent / 100 * (1 - percent / 100) / (count * MINIMA))
-    compare = lambda pairs: _confirmed(_alike(pairs, classes, least_equal), docs, classes, shingle_words, percent)
-
-    smallest = postings.groupBy("coordinate", "value").agg(F.min("id").alias("low"), F.count("*").alias("n")).filter("n > 1")
-    meetings = postings.join(smallest, ["coordinate", "value"]).filter("id > low").select(F.col("id").alias("high"), "low").distinct()
-    best = _alike(meetings, classes, least_equal).groupBy("high").agg(F.max_by("low", F.struct("equal", -F.col("low"))).alias("low"))
-    links = written(_confirmed(best, docs, classes, shingle_words, percent), "pairs")
-
-    of = connected_components(links)
-    placed = postings.join(of, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = placed.groupBy("coordinate", "value").agg(F.min("component").alias("one"), F.max("component").alias("other")).filter("one < other").drop("one", "other")
-    placed = written(placed.join(mixed, ["coordinate", "value"]), "postings")
-    other = placed.select("coordinate", "value", F.col("id").alias("low"), F.col("component").alias("low_component"))
-    apart = placed.withColumnRenamed("id", "high").join(other, ["coordinate", "value"]).filter("high > low and component != low_component").select("high", "low").distinct()
-    links = links.unionByName(written(compare(apart), "pairs"))
-
-    components = connected_components(links.select(F.col("high").alias("a"), F.col("low").alias("b")).unionByName(same_id)).withColumnRenamed("id", "doc_id")
+    components = connected_components(links.unionByName(same_id)).withColumnRenamed("id", "doc_id")
     return (
         signed.select("doc_id", "n_shingles")
         .join(components, "doc_id", "left")
@@ -133,36 +127,80 @@ def _signer(shingle_words: int, count: int):
     return sign
 
 
-def _alike(pairs: DataFrame, classes: DataFrame, least_equal: float) -> DataFrame:
-    """The pairs (high, low) of which at least that share of minima agrees, with their number."""
-    side = lambda name: classes.select(F.col("id").alias(name), F.col("minima").alias(f"{name}_minima"))
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(f"{name}_minima").to_pylist()), dtype=np.uint8).reshape(len(batch), -1) if len(batch) else np.zeros((0, 1)) for name in ("high", "low"))
-            equal = (a == b).sum(axis=1)
-            keep = pa.array(equal >= least_equal * a.shape[1])
-            yield pa.RecordBatch.from_arrays([batch.column("high"), batch.column("low"), pa.array(equal, pa.int64())], ["high", "low", "equal"]).filter(keep)
-
-    return pairs.join(side("high"), "high").join(side("low"), "low").select("high", "low", "high_minima", "low_minima").mapInArrow(counted, "high long, low long, equal long")
-
-
-def _confirmed(pairs: DataFrame, docs: DataFrame, classes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs (high, low) whose full sets are similar enough."""
-    pairs = written(pairs.select("high", "low"), "pairs")
-    ids = written(pairs.select(F.explode(F.array("high", "low")).alias("doc_id")).distinct(), "ids")
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _alike(least_equal: float):
+    """Compares the rows of each group of a sorted partition: every row with the next one, the one after it and so on."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in _with_end(batches):
+            parts = [x for x in (rest, batch) if x is not None and len(x)]
+            if not parts:
+                continue
+            table = pa.Table.from_batches(parts).combine_chunks()
+            keys = np.column_stack([table.column(c).to_numpy() for c in ("coordinate", "value", "low", "high")])
+            group = np.concatenate([[0], np.cumsum((keys[1:] != keys[:-1]).any(axis=1))])
+            whole = len(group) if batch is None else int(np.searchsorted(group, group[-1]))
+            rest = table.slice(whole).to_batches()[0] if whole < len(group) else None
+            if not whole:
+                continue
+            group, keys, ids, zone = group[:whole], keys[:whole], table.column("id").to_numpy()[:whole], table.column("zone").to_numpy()[:whole]
+            minima = np.frombuffer(b"".join(table.column("minima").slice(0, whole).to_pylist()), dtype=np.uint8).reshape(whole, -1)
+            a, b = [], []
+            rows, lag = np.arange(whole), 1
+            while len(rows := rows[rows + lag < whole]) and len(rows := rows[group[rows] == group[rows + lag]]):
+                pair = rows[(zone[rows] != zone[rows + lag]) | (keys[rows, 2] == keys[rows, 3])]
+                near = pair[(minima[pair] == minima[pair + lag]).sum(axis=1) >= least_equal * minima.shape[1]]
+                a.append(near)
+                b.append(near + lag)
+                lag += 1
+            if a:
+                a, b = np.concatenate(a), np.concatenate(b)
+                rows = np.arange(whole)
+                least = smallest_reached(rows, a, b)
+                some = least < rows
+                yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(ids[least[some]])], ["id", "least"])
+
+    return compare
+
+
+def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    yield from batches
+    yield None
+
+
+def _sets(shingle_words: int):
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
             shingles, offsets = _shingle_sets(batch.column("text"), shingle_words)
             found = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(shingles.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], ["doc_id", "shingles"])
-
-    found = docs.join(broadcast_if_small(ids), "doc_id", "left_semi").mapInArrow(sets, "doc_id long, shingles array<long>")
-    found = found.groupBy("doc_id").agg(F.first("shingles").alias("shingles"))
-    side = lambda name: found.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
-    both = F.size(F.array_intersect("high_set", "low_set"))
-    return pairs.join(side("high"), "high").join(side("low"), "low").filter(100 * both >= percent * (F.size("high_set") + F.size("low_set") - both)).select("high", "low")
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], ["id", "shingles"])
+
+    return collect
+
+
+def _confirm(percent: int):
+    """Compares the full sets of two zones: for each linked row the smallest id that links lead to."""
+
+    def confirm(table: pa.Table) -> pa.Table:
+        ids, zone = table.column("id").to_numpy(), table.column("zone").to_numpy()
+        inner = table.column("low")[0].as_py() == table.column("high")[0].as_py()
+        sets = table.column("shingles").combine_chunks()
+        size = sets.value_lengths().to_numpy()
+        start = np.cumsum(size) - size
+        number = np.unique(sets.flatten().to_numpy(), return_inverse=True)[1]
+        a, b = [], []
+        for i in range(len(ids)) if inner else np.flatnonzero(zone == zone.min()):
+            held = np.zeros(number.max() + 1, dtype=np.int32)
+            held[number[start[i] : start[i] + size[i]]] = 1
+            both = np.add.reduceat(held[number], start)
+            linked = 100 * both >= percent * (size + size[i] - both)
+            linked[i] = False
+            b.append(np.flatnonzero(linked if inner else linked & (zone != zone[i])))
+            a.append(np.full(len(b[-1]), i))
+        least = smallest_reached(ids, np.concatenate(a), np.concatenate(b)) if a else ids
+        return pa.table({"a": ids[least < ids], "b": least[least < ids]})
+
+    return confirm
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

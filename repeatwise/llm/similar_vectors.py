@@ -10,8 +10,6 @@ task of its own, which returns sums and the local groups, not the pairs.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +17,7 @@ from pyspark.sql import functions as F
 
 from repeatwise.llm.components import connected_components
 from repeatwise.llm.tables import read, written
+from repeatwise.llm.zones import paired_zones, smallest_reached
 
 LEAST_COSINE = 0.9
 BLOCK_DIMENSIONS = 16
@@ -41,10 +40,7 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, vec_
     classes = written(
         rows.dropna().groupBy("vector").agg(F.min("vec_id").alias("id"), F.countDistinct("vec_id").alias("copies")).withColumn("length", F.size("vector")), "classes"
     )
-    zones = max(1, math.ceil(classes.count() / ZONE_ROWS))
-    zone = F.pmod(F.xxhash64("id"), F.lit(zones)).cast("int")
-    posted = classes.withColumn("zone", zone).withColumn("with", F.explode(F.sequence(F.lit(0), F.lit(zones - 1))))
-    posted = posted.withColumn("low", F.least("zone", "with")).withColumn("high", F.greatest("zone", "with"))
+    posted = paired_zones(classes, ["length"], "id", ZONE_ROWS)
     found = written(posted.groupBy("length", "low", "high").applyInArrow(_joiner(least_cosine), "id long, linked long, least long"), "links")
 
     same_id = rows.dropna().join(classes.select("vector", "id"), "vector").select("vec_id", "id")
@@ -77,11 +73,7 @@ def _joiner(least_cosine: float):
         if inner:
             a, b = a[a < b], b[a < b]
         linked = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
-        least, before = ids.copy(), None
-        while before is None or (least != before).any():
-            before = least.copy()
-            np.minimum.at(least, a, before[b])
-            np.minimum.at(least, b, before[a])
+        least = smallest_reached(ids, a, b)
         some = linked > 0
         return pa.table({"id": ids[some], "linked": linked[some].astype(np.int64), "least": least[some]})
 
