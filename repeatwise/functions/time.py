@@ -97,6 +97,11 @@ def floor_days_between(start, end) -> Column:
     return F.floor(diff / F.lit(MICROS_PER_DAY)).cast("bigint")
 
 
+def from_epoch_micros(c) -> Column:
+    """The zone-less time that lies the given microseconds after 1970."""
+    return F.timestamp_add("MICROSECOND", _col(c), F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
 def fractional_days_between(start, end) -> Column:
     return (epoch_micros(end) - epoch_micros(start)) / F.lit(float(MICROS_PER_DAY))
 
@@ -111,7 +116,8 @@ def iso_text(c) -> Column:
     c = _col(c)
     frac = F.pmod(epoch_micros(c), F.lit(MICROS_PER_SECOND))
     return F.concat(
-        F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss"),
+        # Text of a zone-less time keeps hours that the session's zone skips.
+        F.replace(F.split_part(c.cast("string"), F.lit("."), F.lit(1)), F.lit(" "), F.lit("T")),
         F.when(frac != 0, F.concat(F.lit("."), F.lpad(frac.cast("string"), 6, "0"))).otherwise(F.lit("")),
     )
 

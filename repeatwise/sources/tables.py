@@ -23,13 +23,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one input table as a file stream from its first record.
 
-    The folder is watched for files named like the table, so new files
-    dropped next to it are picked up as later micro-batches.
+    A table that is a folder is watched with all folders in it, so files added
+    later become later micro-batches. A table of one file is read as it is.
     """
-    reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder.rstrip("/"))
+    path = table_path(folder, name)
+    fs, hpath, _ = _fs(spark, path)
+    if fs.getFileStatus(hpath).isDirectory():
+        return reader.option("recursiveFileLookup", True).parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:
@@ -107,7 +111,9 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     parts = [f"version:{DERIVED_TABLE_VERSION}"]
     for path in paths:
         fs, hpath, _ = _fs(spark, path)
-        for status in fs.listStatus(hpath):
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            status = files.next()
             parts.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
     return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:16]
 

@@ -15,6 +15,8 @@ however active the user is; records beyond a cap leave the buffer.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import sys
 from collections.abc import Iterator
 from datetime import datetime
@@ -36,6 +38,7 @@ from pyspark.sql.types import (
 )
 
 from repeatwise.config import BUFFER_CAPS, DERIVED_TABLE_VERSION, output_path
+from repeatwise.functions.time import epoch_micros, from_epoch_micros
 from repeatwise.operators.combine import merge_single_rows
 from repeatwise.plans.serving import features_from_buffer
 from repeatwise.plans.store import compacted_pairs, live_pairs
@@ -58,6 +61,9 @@ ARRIVAL = ["broker_ts", "kafka_partition", "kafka_offset"]
 BUFFER_SCHEMA = StructType(
     [StructField("user_id", StringType()), StructField("buffer", StringType()), StructField("position", IntegerType())] + RECORD_FIELDS
 )
+#: The state function gets times as microseconds, which hold any date; pandas' times end in 2262.
+TIMES = ["broker_ts", "ts"]
+UPDATE_SCHEMA = StructType([StructField(f.name, LongType() if f.name in TIMES else f.dataType) for f in BUFFER_SCHEMA.fields])
 STATE_SCHEMA = StructType([StructField("records_json", StringType())])
 
 BUFFER_COLUMNS = ["user_id", "buffer", "kafka_partition", "kafka_offset", "position", "product_id", "event_type", "amount", "ts"]
@@ -87,17 +93,13 @@ def buffer_updater(caps: dict[str, int]):
         (user_id,) = key
         parts = [b[RECORD_NAMES] for b in batches]
         if state.exists:
-            old = pd.read_json(state.get[0], orient="split", convert_dates=False)
+            old = pd.DataFrame(json.loads(state.get[0]))
             if len(old):
-                for c in ("broker_ts", "ts"):
-                    old[c] = pd.to_datetime(old[c], unit="us")
                 parts.append(old[RECORD_NAMES])
         records = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=RECORD_NAMES)
         kept = _keep(records, caps)
-        stored = kept[RECORD_NAMES].copy()
-        for c in ("broker_ts", "ts"):
-            stored[c] = pd.to_datetime(stored[c]).astype("int64") // 1000
-        state.update((stored.to_json(orient="split", index=False),))
+        # Python's JSON keeps every digit of an amount, and ids stay text.
+        state.update((json.dumps(kept[RECORD_NAMES].to_dict("list")),))
         rows = []
         for name, col in (("all", "pos_all"), ("purchase", "pos_purchase"), ("view", "pos_view")):
             sel = kept[(kept[col] > 0) & (kept[col] <= caps[name])]
@@ -113,8 +115,10 @@ def buffer_updater(caps: dict[str, int]):
     return update
 
 
-def engine_dir(spark: SparkSession, folder: str) -> str:
-    return output_path(spark, folder, f"feature_engine-v{DERIVED_TABLE_VERSION}")
+def engine_dir(spark: SparkSession, folder: str, caps: dict[str, int] = BUFFER_CAPS, as_of: datetime | str | None = None) -> str:
+    """The engine's output folder; each choice of caps and clock has its own."""
+    choice = hashlib.sha1(json.dumps([sorted(caps.items()), str(as_of)]).encode()).hexdigest()[:8]
+    return output_path(spark, folder, f"feature_engine-v{DERIVED_TABLE_VERSION}-{choice}")
 
 
 def run_feature_engine(
@@ -131,12 +135,13 @@ def run_feature_engine(
     ``as_of`` when given, else the latest arrival time in the batch.
     """
     events = accepted_events(parse_messages(messages)).where(F.col("user_id").isNotNull())
+    events = events.withColumns({c: epoch_micros(c) for c in TIMES})
     buffers = events.groupBy("user_id").applyInPandasWithState(
-        buffer_updater(caps), BUFFER_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        buffer_updater(caps), UPDATE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        held = batch.persist()
+        held = batch.withColumns({c: from_epoch_micros(c) for c in TIMES}).persist()
         held.write.mode("overwrite").parquet(f"{out_dir}/buffers/batch_id={batch_id}")
         all_buffer = held.where(F.col("buffer") == "all")
         clock = F.lit(str(as_of)).cast("timestamp_ntz") if as_of is not None else all_buffer.agg(F.max("broker_ts")).scalar()
@@ -172,7 +177,7 @@ def stream_user_buffers(
     spark: SparkSession, folder: str, caps: dict[str, int] = BUFFER_CAPS, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Per-user bounded buffers after consuming the whole event stream."""
-    out_dir = engine_dir(spark, folder)
+    out_dir = engine_dir(spark, folder, caps)
     run_feature_engine(spark, read_stream(spark, folder, "event_messages", max_files_per_trigger), out_dir, caps)
     return read_buffers(spark, out_dir)
 
@@ -182,7 +187,7 @@ def stream_pair_features(
 ) -> DataFrame:
     """Consume the event stream, keep pair features fresh, and return the current row of every pair
     with its write count and expiry (rows expire an hour after their last write)."""
-    out_dir = engine_dir(spark, folder)
+    out_dir = engine_dir(spark, folder, as_of=as_of)
     run_feature_engine(spark, read_stream(spark, folder, "event_messages", max_files_per_trigger), out_dir, as_of=as_of)
     current = compacted_pairs(pair_feature_log(spark, out_dir))
     return current.withColumn("expires_at", F.timestamp_add("SECOND", F.lit(3600), F.col("last_updated")))
@@ -205,13 +210,11 @@ def engine_state_stats(spark: SparkSession, out_dir: str, as_of: datetime | str,
     stored record has that type.
     """
     state = spark.read.format("statestore").load(f"{out_dir}/_checkpoint")
-    layout = "struct<columns: array<string>, data: array<array<string>>>"
-    held = state.select(F.from_json(F.col("value.groupState.records_json"), layout).alias("s"))
-    kind = F.array_position(F.col("s.columns"), "event_type").cast("int") - 1
+    held = state.select(F.from_json(F.col("value.groupState.records_json"), "struct<event_type: array<string>>").alias("s"))
     per_user = held.select(
-        F.size("s.data").alias("_n"),
-        F.exists("s.data", lambda r: r[kind] == F.lit("purchase")).alias("_p"),
-        F.exists("s.data", lambda r: r[kind] == F.lit("view")).alias("_v"),
+        F.size("s.event_type").alias("_n"),
+        F.array_contains("s.event_type", "purchase").alias("_p"),
+        F.array_contains("s.event_type", "view").alias("_v"),
     )
     users = per_user.agg(
         F.count(F.lit(1)).alias("active_users"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import datetime
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -14,17 +15,19 @@ from pyspark.sql import functions as F
 from repeatwise.config import FEATURE_NAMES
 from repeatwise.plans.serving import features_from_buffer
 from repeatwise.plans.store import compacted_pairs
+from repeatwise.sources.tables import read_stream
 from repeatwise.streaming import engine, ingest
 
 
 def split_messages(source: str, target: str, parts: int) -> list[str]:
-    """Copy the message table into ``parts`` files named like the table, in offset order."""
+    """Copy the message table into ``parts`` files in folders of their own, in offset order."""
     table = pq.read_table(f"{source}/event_messages.parquet")
     n = table.num_rows
     paths = []
     for i in range(parts):
         lo, hi = i * n // parts, (i + 1) * n // parts
-        path = f"{target}/event_messages_{i}.parquet"
+        path = f"{target}/event_messages.parquet/day={i}/part-{i}.parquet"
+        os.makedirs(os.path.dirname(path))
         paths.append((path, table.slice(lo, hi - lo)))
     return paths
 
@@ -68,6 +71,9 @@ def test_parsing_rules(spark):
         (0, 8, '{"user_id":"u","product_id":"p","event_type":"view","timestamp":"yesterday"}', "bad_timestamp"),
         (0, 9, '{"user_id":"u","product_id":"p","event_type":"view","timestamp":1780000000}', "bad_timestamp"),
         (0, 10, '{"user_id":"u","product_id":"p","event_type":"view","timestamp":"2026-13-01T10:00:00"}', "bad_timestamp"),
+        (0, 11, '{"user_id":"u","product_id":"p","event_type":"view","timestamp":"2026-06-01T10:00:00"} trailing', "invalid_json"),
+        (0, 12, '{"user_id":"u","product_id":"p","event_type":"view","timestamp":"2026-06-01T10:00:00"}{"user_id":"v"}', "invalid_json"),
+        (0, 13, '{"user_id":"u","product_id":"p","event_type":"view","timestamp":"2026-06-01T10:00:00"}, 1', "invalid_json"),
     ]
     df = spark.createDataFrame([(p, o, v) for p, o, v, _ in rows], "kafka_partition int, kafka_offset long, msg_value string")
     got = {r["kafka_offset"]: r for r in ingest.parse_messages(df).collect()}
@@ -84,9 +90,7 @@ def test_stream_buffers_equal_batch_ranking(spark, data_dir, stream_folder, scra
         pq.write_table(part, path)
     caps = {"all": 20, "purchase": 5, "view": 10}
     out = f"{scratch_dir}/engine"
-    messages = spark.readStream.schema(ingest.EVENT_MESSAGES).option("maxFilesPerTrigger", 1).option(
-        "pathGlobFilter", "event_messages*.parquet"
-    ).parquet(folder)
+    messages = read_stream(spark, folder, "event_messages", max_files_per_trigger=1)
     engine.run_feature_engine(spark, messages, out, caps, as_of="2026-07-01 00:00:00")
     got = engine.read_buffers(spark, out)
     accepted = ingest.accepted_events(ingest.parsed_message_table(spark, f"{data_dir}/sf0.001"))
@@ -147,3 +151,18 @@ def test_late_events_match_brute_force(spark, data_dir):
         if kind:
             want[(r.kafka_partition, r.kafka_offset)] = (kind, math.floor(delay))
     assert got == want and want
+
+
+def test_engine_state_keeps_values_over_batches(spark, scratch_dir):
+    # Made-up records: a date beyond pandas' range, a product id that looks like a number, an amount with 15 digits.
+    value = '{"user_id":"u","product_id":"007","event_type":"purchase","amount":0.123456789012345,"timestamp":"%s-06-01T10:00:00"}'
+    table = f"{scratch_dir}/in/event_messages.parquet"
+    for i, year in enumerate((2026, 3000, 2026)):
+        row = (("shop-events", 0, i, "u", value % year, datetime(2026, 6, 1, i)),)
+        spark.createDataFrame(row, ingest.EVENT_MESSAGES).write.parquet(f"{table}/day={i}")
+        got = engine.stream_user_buffers(spark, f"{scratch_dir}/in", max_files_per_trigger=1).where("buffer = 'all'").collect()
+        assert len(got) == i + 1
+    assert {(r["product_id"], r["amount"]) for r in got} == {("007", 0.123456789012345)}
+    assert sorted(r["ts"].year for r in got) == [2026, 2026, 3000]
+    capped = engine.stream_user_buffers(spark, f"{scratch_dir}/in", caps={"all": 1, "purchase": 1, "view": 1})
+    assert capped.where("buffer = 'all'").count() == 1
