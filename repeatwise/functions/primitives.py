@@ -1,9 +1,7 @@
-"""Aggregate primitives by name, expanded into one aggregation.
+"""Feature primitives by name: aggregates over a column, and calendar parts of a time.
 
-A feature generator is configured with primitive names (``count``, ``max``,
-``mean``, ``min``, ``sum``) applied to a column; each becomes a built-in
-aggregate named ``<PRIMITIVE>(<table>.<column>)`` in the generator's style
-or under a plain alias of the caller's choice.
+A feature generator is configured with primitive names; each becomes a
+built-in function, named ``<PRIMITIVE>(<column>)`` or as the caller chooses.
 """
 
 from __future__ import annotations
@@ -23,6 +21,13 @@ AGGREGATE_PRIMITIVES = {
     "num_unique": F.count_distinct,
 }
 
+# Parts of a zone-less time; weekdays count from 0 for Monday.
+TIME_PRIMITIVES = {
+    "day": F.day,
+    "month": F.month,
+    "weekday": F.weekday,
+}
+
 
 def primitive_aggregates(column: str, primitives: Sequence[str], names: dict[str, str] | None = None) -> list[Column]:
     """Aggregate columns for ``primitives`` over ``column``, in the given order."""
@@ -33,3 +38,12 @@ def primitive_aggregates(column: str, primitives: Sequence[str], names: dict[str
             raise ValueError(f"unknown aggregate primitive {p!r}; known: {sorted(AGGREGATE_PRIMITIVES)}")
         out.append(AGGREGATE_PRIMITIVES[p](F.col(column)).alias(names.get(p, f"{p.upper()}({column})")))
     return out
+
+
+def primitive_time_parts(column: str, primitives: Sequence[str], names: dict[str, str] | None = None) -> list[Column]:
+    """Calendar parts of the time ``column`` for ``primitives``, in the given order."""
+    names = names or {}
+    unknown = [p for p in primitives if p not in TIME_PRIMITIVES]
+    if unknown:
+        raise ValueError(f"unknown time primitives {unknown}; known: {sorted(TIME_PRIMITIVES)}")
+    return [TIME_PRIMITIVES[p](column).alias(names.get(p, f"{p.upper()}({column})")) for p in primitives]

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repeatwise.config import FEATURE_NAMES
 from repeatwise.functions.features import three_band, two_band
 from repeatwise.operators.metrics import binned_auc, class_metrics, confusion_counts, exact_auc
+from repeatwise.plans.serving import trailing_serving_features
+from repeatwise.plans.training import training_set
+from repeatwise.sources.events import valid_events
 from repeatwise.sources.tables import read_table
 
 VERSION = ["model_version"]
@@ -71,8 +75,8 @@ def holdout_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     return exact_auc(scored_holdout(spark, folder), VERSION, "will_repurchase", "probability")
 
 
-def holdout_roc_auc_binned(spark: SparkSession, folder: str, bins: int = 10_000) -> DataFrame:
-    """ROC AUC of each model version from probabilities cut into fixed bins; counts are exact."""
+def holdout_roc_auc_binned(spark: SparkSession, folder: str, bins: int = 200) -> DataFrame:
+    """ROC AUC of each model version from probabilities cut into bins of equal mass; counts are exact."""
     return binned_auc(scored_holdout(spark, folder), VERSION, "will_repurchase", "probability", bins)
 
 
@@ -82,3 +86,36 @@ def confidence_bands(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(
         "row_id", "model_version", "probability", three_band("probability").alias("three_band"), two_band("probability").alias("two_band")
     )
+
+
+def feature_skew(training: DataFrame, serving: DataFrame) -> DataFrame:
+    """Per feature: pairs, pairs whose two values differ, and both means.
+
+    ``serving`` holds the features of events; events of a pair tied at the
+    cutoff have equal features, so any one of them stands for the pair.
+    """
+    keys = ["user_id", "product_id", "cutoff_time"]
+    served = serving.withColumnRenamed("ts", "cutoff_time").select(*keys, F.struct(*FEATURE_NAMES).alias("_served"))
+    once = training.select(*keys, *FEATURE_NAMES).join(served, keys).groupBy(*keys).agg(
+        F.first(F.struct(*FEATURE_NAMES)).alias("_trained"), F.first("_served").alias("_served")
+    )
+    totals, cells = [F.count(F.lit(1)).alias("pairs")], []
+    for name in FEATURE_NAMES:
+        a, b = (F.col(f"{side}.{name}").cast("double") for side in ("_trained", "_served"))
+        differs = F.abs(a - b) > 1e-6 * F.greatest(F.abs(a), F.abs(b))
+        totals += [F.count_if(differs).alias(f"_d_{name}"), F.avg(a).alias(f"_t_{name}"), F.avg(b).alias(f"_s_{name}")]
+        cells.append(
+            F.struct(
+                F.lit(name).alias("feature"),
+                F.col("pairs"),
+                F.col(f"_d_{name}").alias("differing_pairs"),
+                F.col(f"_t_{name}").alias("training_mean"),
+                F.col(f"_s_{name}").alias("serving_mean"),
+            )
+        )
+    return once.agg(*totals).select(F.inline(F.array(*cells)))
+
+
+def training_serving_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """How the features that the model is trained on differ from those that serving computes at the same moment."""
+    return feature_skew(training_set(spark, folder), trailing_serving_features(valid_events(spark, folder)))

@@ -7,9 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repeatwise.config import output_path
+from repeatwise.config import configured_chunk_width, output_path
 from repeatwise.functions.features import is_purchase, is_view, view_to_purchase_ratio
-from repeatwise.functions.time import epoch_micros, floor_days_between, from_epoch_micros, iso_text, ntz
+from repeatwise.functions.time import chunk_of, epoch_micros, floor_days_between, from_epoch_micros, iso_text, ntz, parse_width
 from repeatwise.operators.combine import merge_single_rows
 from repeatwise.operators.running import running_aggregate
 from repeatwise.sources.events import EVENT_COLUMNS, quarantined_events_of, raw_events, valid_events
@@ -166,7 +166,7 @@ def profile_event_log(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def purchase_gap_days(spark: SparkSession, folder: str, chunk_micros: int = 86_400_000_000) -> DataFrame:
+def purchase_gap_days(spark: SparkSession, folder: str, chunk_width=None) -> DataFrame:
     """Whole days since the same user's previous purchase (strictly earlier) of any product.
 
     Each purchase is answered by a probe one microsecond before it on the
@@ -187,7 +187,7 @@ def purchase_gap_days(spark: SparkSession, folder: str, chunk_micros: int = 86_4
         "event_id",
         "ts",
     )
-    chunk = F.floor(epoch_micros("_t") / F.lit(chunk_micros)).cast("bigint")
+    chunk = chunk_of("_t", parse_width(configured_chunk_width(spark, chunk_width)))
     line = running_aggregate(marks.unionByName(probes), ["user_id"], "_t", [("_prev", "max", "_pts")], chunk)
     prev = from_epoch_micros(F.col("_prev"))
     return line.where(F.col("event_id").isNotNull()).select(

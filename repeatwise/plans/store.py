@@ -21,20 +21,31 @@ from repeatwise.config import (
     USER_VIEW_COUNT_FEATURES,
     USER_VIEW_FEATURES,
     USER_VIEW_TTL_DAYS,
+    configured_chunk_width,
     output_path,
     utc_now,
 )
 from repeatwise.functions.features import is_purchase, zero_if_missing
-from repeatwise.functions.time import MICROS_PER_DAY, epoch_micros, iso_text, ntz, plus_days, plus_seconds
-from repeatwise.operators.latest import asof_latest, latest_per_key
+from repeatwise.functions.time import (
+    MICROS_PER_DAY,
+    MICROS_PER_SECOND,
+    epoch_micros,
+    iso_text,
+    ntz,
+    parse_width,
+    plus_days,
+    plus_seconds,
+)
+from repeatwise.operators.latest import asof_latest, latest_per_key, within_reach
 from repeatwise.plans.training import labels_of
 from repeatwise.schemas import USER_FEATURE_LOG
 from repeatwise.sources.events import valid_events
 from repeatwise.sources.tables import (
     publish_version,
+    read_days,
     read_latest_version,
     read_table,
-    replace_partitions,
+    write_days,
     write_table,
 )
 
@@ -109,7 +120,7 @@ def snapshot_asof(probes: DataFrame, probe_time: str, log: DataFrame, ttl_days:
         ["user_id"],
         SNAPSHOT_ORDER,
         USER_VIEW_FEATURES,
-        chunk_micros=MICROS_PER_DAY,
+        chunk_micros=parse_width(configured_chunk_width(log.sparkSession)),
         max_age_micros=ttl_days * MICROS_PER_DAY,
     )
 
@@ -117,7 +128,7 @@ def snapshot_asof(probes: DataFrame, probe_time: str, log: DataFrame, ttl_days:
 def historical_feature_retrieval(spark: SparkSession, folder: str, ttl_days: int = USER_VIEW_TTL_DAYS) -> DataFrame:
     """Each request's newest user snapshot at or before the request time, within the view's TTL."""
     requests = read_table(spark, folder, "score_requests").select("request_id", "user_id", "requested_at")
-    log = read_table(spark, folder, "user_feature_log")
+    log = within_reach(read_table(spark, folder, "user_feature_log"), "feature_timestamp", requests, "requested_at", ttl_days * MICROS_PER_DAY)
     out = snapshot_asof(requests, "requested_at", log, ttl_days)
     return out.select("request_id", "user_id", "requested_at", "feature_timestamp", *USER_VIEW_FEATURES)
 
@@ -137,7 +148,9 @@ def on_demand_request_features(spark: SparkSession, folder: str) -> DataFrame:
     """Request amount over the user's average transaction (from a snapshot of the last day) and a purchase flag."""
     requests = read_table(spark, folder, "score_requests").where(F.col("user_id").isNotNull())
     probes = requests.select("request_id", "user_id", "requested_at", "current_amount", F.col("event_type").alias("request_event_type"))
-    log = read_table(spark, folder, "user_feature_log")
+    log = within_reach(
+        read_table(spark, folder, "user_feature_log"), "feature_timestamp", probes, "requested_at", REQUEST_VIEW_TTL_DAYS * MICROS_PER_DAY
+    )
     matched = snapshot_asof(probes, "requested_at", log, REQUEST_VIEW_TTL_DAYS)
     avg = F.col("avg_transaction_amount")
     divisor = F.when(avg == 0, F.lit(1.0)).otherwise(avg)
@@ -300,8 +313,8 @@ def backfill_user_behavior_view(
     """Daily snapshots from ``start`` to ``end``: one per user active on the day before.
 
     Each snapshot covers the user's whole history up to its time (see
-    :func:`daily_behaviour_snapshots`); rerunning a day replaces that day's
-    partition.
+    :func:`daily_behaviour_snapshots`); a run replaces all days of its range,
+    also those that have no active user any more.
     """
     run = utc_now()
     hist = daily_behaviour_snapshots(valid_events(spark, folder), start, end)
@@ -314,12 +327,10 @@ def backfill_user_behavior_view(
         F.to_date("at").alias("feature_date"),
     )
     out_dir = out_dir or output_path(spark, folder, "user_behavior_view")
-    path = f"{out_dir}/daily_snapshots"
-    replace_partitions(snaps, path, ["feature_date"])
-    table = spark.read.parquet(path)
-    return table.where(
-        (F.col("feature_date") >= F.lit(start).cast("date")) & (F.col("feature_date") <= F.lit(end).cast("date"))
-    ).select(*USER_VIEW_COLUMNS)
+    path = f"{out_dir}/daily"
+    write_days(snaps, path, "feature_date", start, end)
+    table = read_days(spark, path, "feature_date", snaps.schema)
+    return table.where(F.col("feature_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))).select(*USER_VIEW_COLUMNS)
 
 
 # ------------------------------------------------------------ pair features
@@ -397,15 +408,17 @@ def pair_features_asof(probes: DataFrame, probe_time: str, writes: DataFrame, tt
 
     Adds the 14 features, ``last_updated``, ``batch_id`` and ``live``.
     """
+    recent = within_reach(writes, "last_updated", probes, probe_time, ttl_seconds * MICROS_PER_SECOND)
     matched = asof_latest(
         probes,
         probe_time,
-        writes.select(*PAIR, *WRITE_ORDER, *FEATURE_NAMES),
+        recent.select(*PAIR, *WRITE_ORDER, *FEATURE_NAMES),
         "last_updated",
         PAIR,
         WRITE_ORDER,
         FEATURE_NAMES,
-        chunk_micros=MICROS_PER_DAY,
+        chunk_micros=parse_width(configured_chunk_width(writes.sparkSession)),
+        max_age_micros=ttl_seconds * MICROS_PER_SECOND,
     )
     live = F.col("last_updated").isNotNull() & (F.col(probe_time) < plus_seconds("last_updated", ttl_seconds))
     return matched.withColumn("live", live)

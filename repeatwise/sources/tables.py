@@ -6,8 +6,10 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from repeatwise.config import DERIVED_TABLE_VERSION
+from repeatwise.config import DERIVED_TABLE_VERSION, utc_now
 from repeatwise.schemas import TABLES
 
 
@@ -49,20 +51,28 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else df.sparkSession.read.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Overwrite only the partitions present in ``df``; other partitions stay.
+def write_days(df: DataFrame, table_dir: str, day: str, start: str, end: str) -> None:
+    """Replace the days ``start`` to ``end`` of a table of daily rows by those of ``df``.
 
-    Rows are rebalanced on the partition columns first, so each partition is
-    written by few tasks (a few files) while adaptive execution still splits
-    an oversized partition.
+    Every run writes its own folder, partitioned by ``day``, and then one row
+    that says which days it covers. :func:`read_days` takes each day from the
+    newest run that covers it, so a day without rows in ``df`` becomes empty,
+    a failed run changes nothing, and readers never see half a run.
     """
-    (
-        df.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    spark = df.sparkSession
+    run = f"{utc_now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    # Few files a day; adaptive execution still splits a day that is too large for one task.
+    df.hint("rebalance", day).write.partitionBy(day).parquet(f"{table_dir}/rows/run={run}")
+    covered = spark.range(1).select(F.lit(run).alias("run"), F.lit(start).cast("date").alias("first_day"), F.lit(end).cast("date").alias("last_day"))
+    covered.write.mode("append").parquet(f"{table_dir}/runs")
+
+
+def read_days(spark: SparkSession, table_dir: str, day: str, schema: StructType) -> DataFrame:
+    """The current rows of a table written by :func:`write_days`: each day from the newest run that covers it."""
+    covered = spark.read.schema("run string, first_day date, last_day date").parquet(f"{table_dir}/runs")
+    current = covered.select("run", F.explode(F.sequence("first_day", "last_day")).alias(day)).groupBy(day).agg(F.max("run").alias("run"))
+    rows = spark.read.schema(StructType([*schema.fields, StructField("run", StringType())])).parquet(f"{table_dir}/rows")
+    return rows.join(current, ["run", day], "left_semi").select(*schema.names)
 
 
 def _fs(spark: SparkSession, path: str):

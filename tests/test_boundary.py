@@ -8,7 +8,8 @@ from datetime import datetime
 import pytest
 
 from repeatwise.config import FEATURE_NAMES
-from repeatwise.plans import events, serving, store, training
+from repeatwise.operators.history import history_features
+from repeatwise.plans import evaluation, events, scoring, serving, store, training
 from repeatwise.schemas import SHOP_EVENTS
 
 ROWS = [
@@ -130,3 +131,36 @@ def test_backfill_includes_events_stamped_exactly_at_the_snapshot(spark, tmp_pat
     assert first["days_since_last_purchase"] == 0
     second = snaps[datetime(2024, 3, 3)]
     assert (second["event_count"], second["distinct_products_viewed"]) == (4, 2)
+
+
+def test_backfill_rerun_empties_days_that_lost_their_events(spark, tmp_path):
+    out = str(tmp_path / "view")
+    logs = {"before": [datetime(2024, 3, 1, 9), datetime(2024, 3, 2, 9)], "after": [datetime(2024, 3, 2, 9)]}
+    for name, times in logs.items():
+        rows = [(i, "m1", "p1", "purchase", 10.0, ts) for i, ts in enumerate(times)]
+        spark.createDataFrame(rows, SHOP_EVENTS).write.parquet(f"{tmp_path}/{name}/shop_events.parquet")
+    args = {"start": "2024-03-01", "end": "2024-03-04", "out_dir": out}
+    assert store.backfill_user_behavior_view(spark, f"{tmp_path}/before", **args).count() == 2
+    rows = store.backfill_user_behavior_view(spark, f"{tmp_path}/after", **args).collect()
+    assert [(r["feature_timestamp"], r["event_count"]) for r in rows] == [(datetime(2024, 3, 3), 1)]
+    one_day = store.backfill_user_behavior_view(spark, f"{tmp_path}/before", start="2024-03-02", end="2024-03-02", out_dir=out)
+    assert [r["feature_timestamp"] for r in one_day.collect()] == [datetime(2024, 3, 2)]
+
+
+def test_purchased_pairs_at_an_instant_equal_history_probes(spark, folder):
+    valid = events.load_event_log(spark, folder)
+    at = datetime(2024, 2, 1, 10)
+    got = by_pair(scoring.purchased_pair_features(valid, at))
+    probes = valid.where("event_type = 'purchase'").select("user_id", "product_id").distinct()
+    want = by_pair(history_features(valid, probes.selectExpr("*", "timestamp_ntz'2024-02-01 10:00:00' AS at"), ["user_id", "product_id"]))
+    assert set(got) == set(want)
+    for pair in want:
+        assert [got[pair][n] for n in FEATURE_NAMES] == pytest.approx([want[pair][n] for n in FEATURE_NAMES])
+
+
+def test_training_and_serving_agree_on_what_both_define_alike(spark, folder):
+    rows = {r["feature"]: r for r in evaluation.training_serving_skew(spark, folder).collect()}
+    assert set(rows) == set(FEATURE_NAMES) and {r["pairs"] for r in rows.values()} == {4}
+    for name in ("days_since_last_purchase", "product_purchase_count", "repeat_purchase_count"):
+        assert rows[name]["differing_pairs"] == 0
+    assert rows["amount_min"]["differing_pairs"] == 4  # views and free purchases lower only the training value

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from repeatwise.plans import evaluation, events, reference_sql, scoring, serving, store, training
+from repeatwise.plans import evaluation, events, generated, reference_sql, scoring, serving, store, training
 from tests.helpers import assert_same
 
 CASES = [
@@ -34,6 +34,7 @@ CASES = [
     (serving.backfill_serving_features, "trailing_serving_features", ["event_id"]),
     (serving.feature_state_stats, "feature_state_health", ["active_users"]),
     (store.fill_missing_features, "missing_as_zero", ["user_id", "feature_timestamp", "created_timestamp", "event_count", "amount_max", "amount_mean", "total_spend"]),
+    (generated.generate_features, "generated_features", ["target", "instance_id", "feature"]),
     (evaluation.classification_report, "holdout_report", ["model_version", "row_label"]),
     (evaluation.confusion_matrix, "holdout_confusion", ["model_version", "actual", "predicted"]),
     (evaluation.holdout_roc_auc, "holdout_auc", ["model_version"]),

@@ -7,10 +7,11 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from repeatwise.config import FALLBACK_FEATURES, FEATURE_NAMES
+from repeatwise.config import FALLBACK_FEATURES, FEATURE_NAMES, USER_VIEW_FEATURES
 from repeatwise.functions.features import three_band, two_band
 from repeatwise.plans import scoring, store
 from repeatwise.schemas import PAIR_FEATURE_WRITES, SCORE_REQUESTS
+from repeatwise.streaming import scoring as stream_scoring
 
 BANDS = [
     (0.29, "high", "high"),
@@ -98,3 +99,38 @@ def test_batch_scores_follow_their_vectors(spark, data_dir):
         assert band == ("high" if p < 0.3 or p > 0.7 else "low" if 0.4 <= p <= 0.6 else "medium")
     accepted = scoring.validate_score_requests(spark, folder).where(F.col("accepted")).count()
     assert len(rows) == accepted
+
+
+def test_user_view_serves_every_product_of_a_user(spark):
+    requests = spark.createDataFrame([(1, "u1", "p1"), (2, "u1", "p9"), (3, "U1", "p1")], "request_id long, user_id string, product_id string")
+    view = {name: 3.0 for name in USER_VIEW_FEATURES} | {"amount_max": None, "amount_min": float("nan"), "amount_sum": float("inf")}
+    online = spark.createDataFrame([("u1", *view.values())], "user_id string, " + ", ".join(f"{n} double" for n in view))
+    got = {r["request_id"]: r for r in scoring.user_view_vectors_for(requests, online).collect()}
+    zero = {"amount_max", "amount_min", "amount_sum", "repeat_purchase_count", "product_view_count", "product_purchase_count"}
+    for rid in (1, 2):
+        assert got[rid]["feature_source"] == "online"
+        assert got[rid]["features"] == [0.0 if n in zero else 3.0 for n in FEATURE_NAMES]
+    assert (got[3]["feature_source"], got[3]["features"]) == ("fallback", FALLBACK_FEATURES)
+
+
+def test_scoring_paths_agree_with_their_own_batches(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    both = {r["request_id"]: r for r in scoring.compare_scoring_paths(spark, folder).collect()}
+    by_user = {r["request_id"]: r for r in scoring.score_request_batch_user_view(spark, folder).collect()}
+    by_pair = {r["request_id"]: r for r in scoring.score_request_batch(spark, folder).collect()}
+    assert set(both) == set(by_user) == set(by_pair)
+    for rid, r in both.items():
+        assert r["user_view_probability"] == pytest.approx(by_user[rid]["repeat_purchase_probability"])
+        assert (r["user_view_source"], r["pair_cache_source"]) == (by_user[rid]["feature_source"], by_pair[rid]["feature_source"])
+        if r["pair_cache_source"] == "online":
+            assert r["pair_cache_probability"] == pytest.approx(by_pair[rid]["repeat_purchase_probability"])
+        assert r["pair_cache_confidence"] in ("high", "medium")
+
+
+def test_stream_scores_equal_batch_scores(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    cols = ["request_id", "feature_source", "repeat_purchase_probability", "confidence"]
+    streamed = stream_scoring.score_request_stream(spark, folder).select(*cols)
+    again = stream_scoring.score_request_stream(spark, folder).select(*cols)
+    batch = scoring.score_request_batch(spark, folder).select(*cols)
+    assert sorted(streamed.collect()) == sorted(again.collect()) == sorted(batch.collect())
