@@ -29,13 +29,14 @@ PARTS = 1024
 
 #: Any prime above the number of blocks of a source makes `number * prime`, modulo that number, a permutation.
 _PRIMES = (2**61 - 1, 10**18 + 3)
-_BETWEEN = r"[\x20\x09-\x0D]+"
 _WORDS = r"(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+){1,"
 
 
 def word_count(text: Column) -> Column:
     """Number of runs of characters other than ASCII white space; 0 for null."""
-    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), _BETWEEN), "")).cast("long")
+    # One letter for each word: an array of a very long text's words would take many times its memory.
+    marks = F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+", "w")
+    return F.length(F.translate(marks, " \t\n\x0b\f\r", "")).cast("long")
 
 
 def source_targets(sizes: DataFrame, budget: float = BUDGET, weights: tuple = WEIGHTS, most: float = MOST_REPEATS) -> DataFrame:
