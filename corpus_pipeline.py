@@ -23,11 +23,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates; rows that repeat an id and a text stay once."""
-    found = near_duplicates(docs)
-    dropped = broadcast_if_small(written(found.filter("not kept").select("doc_id").distinct(), "dropped"))
+    """Keep the document with the smallest id of each group of near-duplicates; rows that repeat an id and a text stay once.
+
+    An id may have several texts: only those with a near-duplicate are dropped.
+    """
+    found = near_duplicates(docs).filter("not kept").select(F.col("doc_id").alias("hit"), "text_hash").distinct()
+    dropped = broadcast_if_small(written(found, "dropped"))
     repeated = broadcast_if_small(written(docs.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id"), "repeated"))
-    left = docs.join(dropped, "doc_id", "left_anti")
+    left = docs.join(dropped, (docs["doc_id"] == F.col("hit")) & (F.xxhash64(docs["text"]) == F.col("text_hash")), "left_anti")
     once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return left.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
 

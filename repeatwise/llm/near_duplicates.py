@@ -40,19 +40,22 @@ def coordinate_count(percent: int) -> int:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per row of `docs`: doc_id, n_shingles, component_id, kept.
+    """One row per row of `docs`: doc_id, text_hash, n_shingles, component_id, kept.
 
     Documents are linked if their sets' intersection is at least `percent` % of their union. `component_id` is
     the smallest id that links lead to. Texts with fewer words than a shingle count as one shingle; texts
     without words, null texts and rows without an id are linked with nothing (`component_id` is their own id).
-    A-Z equal a-z. Rows that repeat an id are linked like other rows.
+    A-Z equal a-z. Texts that share an id are documents of their own: `kept` holds for the smallest id and
+    text_hash of a group.
     """
-    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     count = coordinate_count(percent)
-    signed = written(docs.mapInArrow(_signer(shingle_words, count), "doc_id long, n_shingles long, digest binary, coordinates array<long>, minima binary"), "signatures")
+    signed = written(docs.mapInArrow(_signer(shingle_words, count), "doc_id long, text_hash long, n_shingles long, digest binary, coordinates array<long>, minima binary"), "signatures")
     linkable = signed.filter("n_shingles > 0 and doc_id is not null")
     classes = written(
-        linkable.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("coordinates").alias("coordinates"), F.first("minima").alias("minima")),
+        linkable.groupBy("digest")
+        .agg(F.min(F.struct("doc_id", "text_hash")).alias("least"), F.first("coordinates").alias("coordinates"), F.first("minima").alias("minima"))
+        .withColumn("id", F.monotonically_increasing_id()),
         "classes",
     )
     least_equal = percent / 100 - SLACK * math.sqrt(percent / 100 * (1 - percent / 100) / (count * MINIMA))
@@ -61,18 +64,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     alike = written(met.mapInArrow(_alike(least_equal), "id long, least long"), "alike")
     families = written(connected_components(alike), "families")
 
-    same_id = linkable.join(classes.select("digest", "id"), "digest").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
-    sets = docs.join(broadcast_if_small(families.select(F.col("id").alias("doc_id"))), "doc_id", "left_semi").mapInArrow(_sets(shingle_words), "id long, shingles array<long>")
+    members = written(classes.join(families, "id").select("id", "least.doc_id", "least.text_hash"), "members")
+    sets = docs.join(broadcast_if_small(members), ["doc_id", "text_hash"]).select("id", "text").mapInArrow(_sets(shingle_words), "id long, shingles array<long>")
     compared = paired_zones(sets.join(families, "id"), ["component"], "id", SET_ROWS).groupBy("component", "low", "high")
     links = written(compared.applyInArrow(_confirm(percent), "a long, b long"), "links")
 
-    components = connected_components(links.unionByName(same_id)).withColumnRenamed("id", "doc_id")
-    return (
-        signed.select("doc_id", "n_shingles")
-        .join(components, "doc_id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
-    )
+    grouped = classes.select("id", "digest", "least").join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    first = grouped.groupBy("component").agg(F.min("least").alias("first"))
+    found = linkable.select("doc_id", "text_hash", "n_shingles", "digest").join(grouped.join(first, "component").select("digest", "first"), "digest")
+    alone = signed.filter("n_shingles = 0 or doc_id is null")
+    return found.select(
+        "doc_id", "text_hash", "n_shingles", F.col("first.doc_id").alias("component_id"), (F.struct("doc_id", "text_hash") == F.col("first")).alias("kept")
+    ).unionByName(alone.select("doc_id", "text_hash", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("kept")))
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,12 +119,13 @@ def _signer(shingle_words: int, count: int):
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
+                    batch.column("text_hash"),
                     pa.array(size, pa.int64()),
                     pa.array([row.tobytes() for row in digest], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1) * count, pa.int32()), pa.array(coordinates.ravel().view(np.int64))),
                     pa.array([row.tobytes() for row in minima.astype(np.uint8)], pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "digest", "coordinates", "minima"],
+                ["doc_id", "text_hash", "n_shingles", "digest", "coordinates", "minima"],
             )
 
     return sign
@@ -173,7 +177,7 @@ def _sets(shingle_words: int):
         for batch in (part for whole in batches for part in slices(whole)):
             shingles, offsets = _shingle_sets(batch.column("text"), shingle_words)
             found = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(shingles.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], ["id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), found], ["id", "shingles"])
 
     return collect
 
@@ -205,4 +209,4 @@ def _confirm(percent: int):
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicates in `documents`: at least 85 % of three-word shingles shared."""
-    return near_duplicates(read(spark, folder, "documents"), shingle_words=3, percent=85)
+    return near_duplicates(read(spark, folder, "documents"), shingle_words=3, percent=85).drop("text_hash")
