@@ -26,17 +26,25 @@ from repeatwise.llm.zones import paired_zones, smallest_reached
 
 #: Minima in a coordinate.
 MINIMA = 4
-#: Most pairs at exactly the least similarity that may fail to meet under any coordinate.
+#: Most pairs at exactly the least similarity that may be missed: half of them meet under no coordinate, half have too few equal minima.
 MISSED = 1e-6
 #: Rows in a block of signatures, and in one of full sets.
 ZONE_ROWS, SET_ROWS = 2048, 256
-#: How far below the least similarity the share of equal minima may lie, in standard deviations.
-SLACK = 5
 
 
 def coordinate_count(percent: int) -> int:
-    """Coordinates needed so that pairs of `percent` similarity meet but for a share of `MISSED`."""
-    return math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** MINIMA))
+    """Coordinates needed so that pairs of `percent` similarity meet but for half of `MISSED`."""
+    return math.ceil(math.log(MISSED / 2) / math.log(1 - (percent / 100) ** MINIMA))
+
+
+def least_equal_minima(percent: int, minima: int) -> int:
+    """The most equal minima to ask for so that pairs of `percent` similarity have them but for half of `MISSED`."""
+    share, fewer = percent / 100, 0.0
+    for equal in range(minima):
+        fewer += math.comb(minima, equal) * share**equal * (1 - share) ** (minima - equal)
+        if fewer > MISSED / 2:
+            return equal
+    return minima
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -58,10 +66,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         .withColumn("id", F.monotonically_increasing_id()),
         "classes",
     )
-    least_equal = percent / 100 - SLACK * math.sqrt(percent / 100 * (1 - percent / 100) / (count * MINIMA))
     postings = classes.select("id", "minima", F.posexplode("coordinates").alias("coordinate", "value"))
     met = paired_zones(postings, ["coordinate", "value"], "id", ZONE_ROWS).repartition("coordinate", "value", "low", "high").sortWithinPartitions("coordinate", "value", "low", "high")
-    alike = written(met.mapInArrow(_alike(least_equal), "id long, least long"), "alike")
+    alike = written(met.mapInArrow(_alike(least_equal_minima(percent, count * MINIMA)), "id long, least long"), "alike")
     families = written(connected_components(alike), "families")
 
     members = written(classes.join(families, "id").select("id", "least.doc_id", "least.text_hash"), "members")
@@ -131,7 +138,7 @@ def _signer(shingle_words: int, count: int):
     return sign
 
 
-def _alike(least_equal: float):
+def _alike(least_equal: int):
     """Compares the rows of each group of a sorted partition: every row with the next one, the one after it and so on."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +160,7 @@ def _alike(least_equal: float):
             rows, lag = np.arange(whole), 1
             while len(rows := rows[rows + lag < whole]) and len(rows := rows[group[rows] == group[rows + lag]]):
                 pair = rows[(zone[rows] != zone[rows + lag]) | (keys[rows, 2] == keys[rows, 3])]
-                near = pair[(minima[pair] == minima[pair + lag]).sum(axis=1) >= least_equal * minima.shape[1]]
+                near = pair[(minima[pair] == minima[pair + lag]).sum(axis=1) >= least_equal]
                 a.append(near)
                 b.append(near + lag)
                 lag += 1
