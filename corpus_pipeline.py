@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repeatwise.config import workspace
-from repeatwise.llm.contamination import contaminated_documents
+from repeatwise.llm.contamination import nearly_contaminated_documents
 from repeatwise.llm.language import fit_language_model, identify_languages
 from repeatwise.llm.mixing import mixed_texts
 from repeatwise.llm.near_duplicates import near_duplicates
@@ -36,8 +36,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item."""
-    found = written(contaminated_documents(docs, read(spark, folder, "benchmark")).select(F.col("doc_id").alias("hit"), "text_hash"), "dropped")
+    """Drop documents that hold ten consecutive words of a benchmark item, also with one of them inserted, dropped or changed."""
+    found = written(nearly_contaminated_documents(docs, read(spark, folder, "benchmark")).select(F.col("doc_id").alias("hit"), "text_hash"), "dropped")
     same = docs["doc_id"].eqNullSafe(F.col("hit")) & (F.xxhash64(docs["text"]) == F.col("text_hash"))
     return docs.join(broadcast_if_small(found), same, "left_anti")
 

@@ -4,6 +4,9 @@ Every benchmark item is cut into windows of consecutive words. The words of wind
 The postings of a window's rarest word, moved by its place in the window, are the only positions where the
 window can start; they are intersected with those of the next rarest word. The few documents that are left are
 compared with the whole windows.
+
+Near matches are found through the same postings: where one word in ten was inserted, dropped or changed, the
+starts that the words of a window point to lie at most that many words apart.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ from pyspark.sql import functions as F
 from repeatwise.llm.tables import ascii_lower, broadcast_if_small, read, written
 
 WINDOW_WORDS = 10
+#: A near match has one inserted, dropped or changed word for so many words of its window; shorter windows match exactly.
+EDIT_WORDS = 10
 
 #: Everything but ASCII letters and digits and the characters beyond ASCII separates words.
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -37,28 +42,38 @@ def benchmark_windows(items: DataFrame, window_words: int = WINDOW_WORDS, item_i
     )
 
 
-def find_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Occurrences (doc_id, text_hash, first_word, words, item_ids) of windows in texts (doc_id, text_hash, text).
+def _tokens(docs: DataFrame) -> DataFrame:
+    """Every word of `docs` with its place. Terms are in lower case throughout, which is quick; windows are then compared with A-Z alone folded."""
+    return docs.select("doc_id", "text_hash", F.posexplode(words(F.col("text"))).alias("at", "word")).withColumn("term", F.lower("word"))
 
-    Upper and lower case of A-Z are equal. Repeated rows of `docs` may give repeated occurrences.
-    """
-    # Looked up in lower case throughout, which is quick; the windows are then compared with A-Z alone folded.
-    tokens = lambda: docs.select("doc_id", "text_hash", F.posexplode(words(F.col("text"))).alias("at", "word")).withColumn("term", F.lower("word"))
+
+def _with_terms(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """`windows` with their terms (count in `docs`, term, place), the rarest first."""
     terms = written(windows.select(F.explode("window").alias("word")).select(F.lower("word").alias("term")).distinct(), "terms")
-    counts = written(tokens().select("term").join(broadcast_if_small(terms), "term").groupBy("term").count(), "counts")
-    ranked = (
+    counts = written(_tokens(docs).select("term").join(broadcast_if_small(terms), "term").groupBy("term").count(), "counts")
+    return (
         windows.select("window", "item_ids", F.posexplode("window").alias("place", "word"))
         .withColumn("term", F.lower("word"))
         .join(counts, "term", "left")
         .groupBy("window")
         .agg(F.first("item_ids").alias("item_ids"), F.sort_array(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "term", "place"))).alias("terms"))
+    )
+
+
+def find_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """Occurrences (doc_id, text_hash, first_word, words, item_ids) of windows in texts (doc_id, text_hash, text).
+
+    Upper and lower case of A-Z are equal. Repeated rows of `docs` may give repeated occurrences.
+    """
+    ranked = (
+        _with_terms(docs, windows)
         # A window with a word that the corpus lacks occurs nowhere.
         .filter(F.col("terms")[0]["count"] > 0)
         .select("window", "item_ids", F.col("terms")[0].alias("rarest"), F.element_at("terms", F.least(F.size("terms"), F.lit(2))).alias("next"))
     )
     ranked = written(ranked, "windows")
     rare = written(ranked.select(F.explode(F.array("rarest.term", "next.term")).alias("term")).distinct(), "terms")
-    postings = written(tokens().select("term", "doc_id", "text_hash", "at").join(broadcast_if_small(rare), "term"), "postings")
+    postings = written(_tokens(docs).select("term", "doc_id", "text_hash", "at").join(broadcast_if_small(rare), "term"), "postings")
 
     place = lambda name: ranked.select(F.col(f"{name}.term").alias("term"), F.col(f"{name}.place").alias("place"), "window", "item_ids")
     starts = postings.join(broadcast_if_small(place("rarest")), "term").select("doc_id", "text_hash", (F.col("at") - F.col("place")).alias("start"), "window", "item_ids")
@@ -82,6 +97,60 @@ def find_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
+def find_near_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """Exact and near matches (doc_id, text_hash, first_word, edits, item_ids) of windows in texts (doc_id, text_hash, text).
+
+    All words of the window but `edits` follow from `first_word` on, each at most `edits` words behind its place.
+    `first_word` is below 0 where a text begins within a window. A passage may match at neighbouring first words.
+    """
+    # A match lacks `edits` words at most, so that it has two of the rarest `edits` + 2, or the only word of its window.
+    ranked = (
+        _with_terms(docs, windows)
+        .withColumn("edits", F.floor(F.size("window") / EDIT_WORDS).cast("int"))
+        .filter(F.get("terms", F.col("edits"))["count"] > 0)
+        .select(F.monotonically_increasing_id().alias("number"), "window", "item_ids", "edits", F.slice("terms", 1, F.col("edits") + 2).alias("terms"))
+    )
+    ranked = written(ranked, "windows")
+    places = written(ranked.select("number", "edits", (F.size("terms") - F.col("edits")).alias("needed"), F.explode("terms").alias("t")).select("number", "edits", "needed", "t.term", "t.place"), "places")
+    last = F.col("at") - F.col("place")
+    starts = (
+        _tokens(docs)
+        .select("term", "doc_id", "text_hash", "at")
+        .join(broadcast_if_small(places), "term")
+        .select("doc_id", "text_hash", "number", "needed", F.explode(F.sequence(last - F.col("edits"), last)).alias("start"))
+        .groupBy("doc_id", "text_hash", "number", "needed", "start")
+        .count()
+        .filter("count >= needed")
+    )
+    possible = (
+        starts.join(broadcast_if_small(ranked), "number")
+        .groupBy(F.col("doc_id").alias("found_in"), F.col("text_hash").alias("found_hash"))
+        .agg(F.collect_set(F.struct("start", "edits", "window", "item_ids")).alias("possible"))
+    )
+    possible = written(possible, "possible")
+
+    def agrees(spelled: Column, p: Column) -> Column:
+        size = F.size(p["window"])
+        passage = F.transform(F.sequence(p["start"], p["start"] + size + p["edits"] - 1), lambda at: ascii_lower(F.get(spelled, at)))
+        found = F.filter(F.sequence(F.lit(0), size - 1), lambda i: F.array_contains(F.slice(passage, i + 1, p["edits"] + 1), F.get(p["window"], i)))
+        return F.size(found) >= size - p["edits"]
+
+    confirmed = F.transform(F.array(words(F.col("text"))), lambda spelled: F.filter("possible", lambda p: agrees(spelled, p)))[0]
+    same = F.col("doc_id").eqNullSafe(F.col("found_in")) & (F.col("text_hash") == F.col("found_hash"))
+    return (
+        docs.join(broadcast_if_small(possible, 10_000), same)
+        .select("doc_id", "text_hash", F.explode(confirmed).alias("hit"))
+        .select("doc_id", "text_hash", F.col("hit.start").alias("first_word"), "hit.edits", "hit.item_ids")
+    )
+
+
+def nearly_contaminated_documents(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row (doc_id, text_hash, item_ids) per distinct document with an exact or near match of a benchmark window."""
+    keyed = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    found = find_near_windows(keyed, written(benchmark_windows(items, window_words), "windows"))
+    return found.select("doc_id", "text_hash", F.explode("item_ids").alias("item_id")).groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+
+
 def contaminated_documents(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row (doc_id, text_hash, n_hit, item_ids) per distinct document with a benchmark window: words covered, items found.
 
