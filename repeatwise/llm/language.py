@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repeatwise.llm.tables import free_name, read
+from repeatwise.llm.tables import broadcast_if_small, free_name, read, written
 from repeatwise.llm.words import slices, text_bytes
 
 #: Labelled documents that a model is trained on at most, and the longest of them in characters.
@@ -121,13 +121,31 @@ def train_language_model(texts: list[str], languages: list[str], seed: int = 7)
     return LanguageModel(names, logits, bias, scale, REJECTION * float(np.quantile(right, 0.001)) if len(right) else 0.0)
 
 
-def fit_language_model(labelled: DataFrame, text: str = "text", language: str = "lang", rows: int = TRAINING_ROWS) -> LanguageModel:
-    """A model from at most `rows` labelled texts, drawn by a hash of the text; no more than these reach the driver."""
-    labelled = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang")).filter(
+def training_sample(labelled: DataFrame, text: str, language: str, rows: int) -> DataFrame:
+    """At most `rows` distinct labelled texts (text, lang), drawn by a hash of the text; every language has the same number or all it has."""
+    labelled = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang"), F.xxhash64(text).alias("hash")).filter(
         F.col("lang").isNotNull() & has_letter(F.col("text")) & (F.length("text") <= TRAINING_CHARS)
     )
-    share = rows / max(labelled.count(), 1)
-    drawn = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).limit(rows).collect()
+    sizes = written(labelled.select("lang", "hash").distinct().groupBy("lang").agg(F.count("*").alias("texts")), "languages")
+    each = _equal_share([r["texts"] for r in sizes.orderBy("texts").limit(rows).collect()], rows)
+    # Texts of a language lie evenly between 0 and 1; so do those below its share, once divided by it.
+    place = (F.col("hash") / F.lit(2.0**64) + 0.5) / F.least(F.lit(each) / F.col("texts"), F.lit(1.0))
+    drawn = labelled.join(broadcast_if_small(sizes), "lang").withColumn("place", place).filter("place <= 1")
+    return drawn.dropDuplicates(["lang", "hash"]).orderBy("place", "lang").limit(rows).select("text", "lang")
+
+
+def _equal_share(sizes: list[int], rows: int) -> float:
+    """The most to take of each group so that `rows` are taken in all; groups with fewer give what they have. `sizes` ascend."""
+    for i, size in enumerate(sizes):
+        if size * (len(sizes) - i) >= rows:
+            return rows / (len(sizes) - i)
+        rows -= size
+    return float(max(sizes, default=0))
+
+
+def fit_language_model(labelled: DataFrame, text: str = "text", language: str = "lang", rows: int = TRAINING_ROWS) -> LanguageModel:
+    """A model from at most `rows` labelled texts; no more than these reach the driver."""
+    drawn = training_sample(labelled, text, language, rows).collect()
     drawn.sort()
     order = np.random.default_rng(1).permutation(len(drawn))
     if not drawn:
