@@ -44,11 +44,11 @@ CLASSES = {"lower": r"\p{Ll}+", "upper": r"\p{Lu}+", "space": _SPACE, "letter":
 
 
 class Reference(NamedTuple):
-    """Shares of the character classes, symbols last, and of common words in a language."""
+    """Shares in a language of the character classes, symbols last, and of the candidates for common words, 0 if not among them."""
 
     language: str
     classes: list[float]
-    words: dict[str, float]
+    words: list[float]
 
 
 def _words(text: Column) -> Column:
@@ -68,7 +68,7 @@ def text_measures(docs: DataFrame, common: list[str], text: str = "text") -> Dat
 
     n_words, word_chars, n_symbols, n_dup_lines (lines with a word that equal an earlier line), n_repeat_words (words
     in windows of five that the text has twice or more), classes (characters of each class), common (the words of
-    `common` in the text with their counts), part (by the text, for references).
+    `common` in the text, as places in that list, with their counts), part (by the text, for references).
     """
     rest = F.struct(*(F.col(c) for c in docs.columns if c != text)) if len(docs.columns) > 1 else F.struct(F.lit(0))
     table = docs.select(rest.alias("rest"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -84,13 +84,14 @@ def text_measures(docs: DataFrame, common: list[str], text: str = "text") -> Dat
     table = table.select(
         "rest", "text", *(value.alias(name) for name, value in kept.items()),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
-        F.sort_array(F.filter(F.transform("words", lambda w: F.lower(w)), lambda w: w.isin(common) if common else F.lit(False))).alias("found"),
+        F.sort_array(F.filter(F.split(F.lower("text"), _SPACE), lambda w: w.isin(common) if common else F.lit(False))).alias("found"),
     )
     table = _with_repeats(_with_classes(table, [*kept, "hashes", "found"]), [*kept, "classes", "found"])
     # Equal words are neighbours; each one's count is the way to the next other word.
     edge = F.filter(F.sequence(F.lit(0), F.size("found")), lambda i: (i == 0) | (F.get("found", i) != F.get("found", i - 1)))
     table = table.select("rest", *kept, "classes", "n_repeat_words", "found", F.when(F.size("found") > 0, edge).otherwise(F.array().cast("array<int>")).alias("edge"))
-    count = lambda at, i: F.struct(F.get("found", at).alias("word"), (F.coalesce(F.get("edge", i + 1), F.size("found")) - at).alias("count"))
+    place = lambda at: (F.array_position(F.array(*map(F.lit, common)), F.get("found", at)) - 1).cast("int") if common else F.lit(0)
+    count = lambda at, i: F.struct(place(at).alias("word"), (F.coalesce(F.get("edge", i + 1), F.size("found")) - at).alias("count"))
     measures = F.struct(*kept, "n_repeat_words", "classes", F.transform("edge", count).alias("common"))
     return table.select("rest", measures.alias("measures")).select(*(F.col("rest")[c].alias(c) for c in docs.columns if c != text), "measures")
 
@@ -108,8 +109,10 @@ def _with_repeats(table: DataFrame, kept: list[str]) -> DataFrame:
     """Replaces the word hashes by `n_repeat_words`."""
     at = lambda i: F.xxhash64(*(F.get("hashes", i + j) for j in range(WINDOW_WORDS)))
     starts = F.sequence(F.lit(0), F.size("hashes") - WINDOW_WORDS)
-    windows = F.when(F.size("hashes") > WINDOW_WORDS, F.sort_array(F.transform(starts, lambda i: F.struct(at(i).alias("hash"), i.alias("start")))))
-    table = table.select("rest", *kept, windows.alias("windows"))
+    table = table.select("rest", *kept, F.when(F.size("hashes") > WINDOW_WORDS, F.transform(starts, at)).alias("hashes"))
+    # Few texts have a window twice; only theirs are sorted together with their places.
+    placed = F.sort_array(F.transform("hashes", lambda h, i: F.struct(h.alias("hash"), i.alias("start"))))
+    table = table.select("rest", *kept, F.when(F.size(F.array_distinct("hashes")) < F.size("hashes"), placed).alias("windows"))
     same = lambda w, i: (w["hash"] == F.get("windows", i - 1)["hash"]) | (w["hash"] == F.get("windows", i + 1)["hash"])
     repeated = F.sort_array(F.transform(F.filter("windows", lambda w, i: F.coalesce(same(w, i), F.lit(False))), lambda w: w["start"]))
     table = table.select("rest", *kept, repeated.alias("repeated"))
@@ -117,8 +120,8 @@ def _with_repeats(table: DataFrame, kept: list[str]) -> DataFrame:
     return table.select("rest", *kept, F.coalesce(F.aggregate(covered, F.lit(0).cast("long"), lambda x, y: x + y), F.lit(0)).cast("long").alias("n_repeat_words"))
 
 
-def language_references(measured: DataFrame, language: str = "lang") -> list[Reference]:
-    """The reference of each labelled language that has enough words, from all its texts."""
+def language_references(measured: DataFrame, candidates: int, language: str = "lang") -> list[Reference]:
+    """The reference of each labelled language that has enough words, from all its texts measured with that many candidates."""
     labelled = measured.filter(F.col(language).isNotNull()).select(F.col(language).alias("language"), "measures.*")
     classes = [F.sum(F.col("classes")[i]).alias(f"class{i}") for i in range(len(CLASSES) + 1)]
     parts: dict[str, list] = {}
@@ -131,12 +134,15 @@ def language_references(measured: DataFrame, language: str = "lang") -> list[Ref
         if len(rows) < PARTS or min(row["words"] for row in rows) < PART_WORDS:
             continue
         shares = [median(row[f"class{i}"] / sum(row[3:]) for row in rows) for i in range(len(CLASSES) + 1)]
-        words = {word: median(counts.get((name, row["part"], word), 0) / row["words"] for row in rows) for word in {w for lang, _, w in counts if lang == name}}
-        top = sorted(words, key=lambda w: (-words[w], w))[:COMMON_WORDS]
-        references.append(Reference(name, [x / sum(shares) for x in shares], {w: words[w] for w in top if words[w]}))
+        words = [median(counts.get((name, row["part"], word), 0) / row["words"] for row in rows) for word in range(candidates)]
+        top = set(sorted(range(candidates), key=lambda w: (-words[w], w))[:COMMON_WORDS])
+        references.append(Reference(name, [x / sum(shares) for x in shares], [share if w in top else 0.0 for w, share in enumerate(words)]))
     return references
 
 
+_REFERENCES = "array<struct<language: string, classes: array<double>, words: array<double>, total: double>>"
+
+
 def _divergence(p: Column, q: Column) -> Column:
     """What one bin adds to the Jensen-Shannon divergence, in bits."""
     part = lambda x: F.when(x > 0, x * F.log2(2 * x / (p + q))).otherwise(0.0)
@@ -154,20 +160,20 @@ def reference_distances(references: list[Reference]) -> Column:
     divergence of words is taken beyond that. Null without references or words.
     """
     n = F.col("measures.n_words")
-    known = F.from_json(F.lit(json.dumps([r._asdict() for r in references])), "array<struct<language: string, classes: array<double>, words: map<string, double>>>")
+    known = F.from_json(F.lit(json.dumps([r._asdict() | {"total": sum(r.words)} for r in references])), _REFERENCES)
     characters = reduce(Column.__add__, (F.col("measures.classes")[i] for i in range(len(CLASSES) + 1)))
 
     def distances(reference: Column) -> Column:
         classes = _sum(F.transform("measures.classes", lambda count, i: _divergence(count / characters, F.get(reference["classes"], i))))
-        seen = F.filter("measures.common", lambda w: F.map_contains_key(reference["words"], w["word"]))
+        seen = F.filter("measures.common", lambda w: F.get(reference["words"], w["word"]) > 0)
         # Shares of the text and of the reference in the words that the text has, and their divergence.
         start = F.struct(F.lit(0.0).alias("p"), F.lit(0.0).alias("q"), F.lit(0.0).alias("bits"))
 
         def add(total: Column, word: Column) -> Column:
-            p, q = word["count"] / n, F.element_at(reference["words"], word["word"])
+            p, q = word["count"] / n, F.get(reference["words"], word["word"])
             return F.struct((total["p"] + p).alias("p"), (total["q"] + q).alias("q"), (total["bits"] + _divergence(p, q)).alias("bits"))
 
-        everything = _sum(F.map_values(reference["words"]))
+        everything = reference["total"]
         # Words that only the reference has add half their share; all others are one bin.
         finish = lambda total: total["bits"] + (everything - total["q"]) / 2 + _divergence(F.greatest(1 - total["p"], F.lit(0.0)), 1 - everything)
         words = F.aggregate(seen, start, add, finish) - COMMON_WORDS / (8 * math.log(2)) / n
@@ -184,11 +190,12 @@ def judged_texts(docs: DataFrame, language: str = "lang", text: str = "text") ->
     windows. Other texts are dropped if they are too far from every language. Without labelled languages of some size
     there is nothing to compare with, and only the base rules count. `docs` must not have columns of these four names.
     """
-    measured = written(text_measures(docs, common_words(docs, language, text), text), "measures")
+    common = common_words(docs, language, text)
+    measured = written(text_measures(docs, common, text), "measures")
     n, repeated = F.col("measures.n_words"), F.col("measures.n_repeat_words")
     far = (F.col("nearest.word_distance") > MOST_WORD_DISTANCE) | (F.col("nearest.class_distance") > MOST_CLASS_DISTANCE)
     return (
-        measured.withColumn("nearest", reference_distances(language_references(measured, language)))
+        measured.withColumn("nearest", reference_distances(language_references(measured, len(common), language)))
         .withColumn("base_failed", (n < LEAST_WORDS) | (100 * repeated > MOST_REPEATED * n))
         .withColumn("kept", ~F.col("base_failed") & ~F.coalesce((n >= COMPARED_WORDS) & far, F.lit(False)))
     )
