@@ -97,11 +97,6 @@ def floor_days_between(start, end) -> Column:
     return F.floor(diff / F.lit(MICROS_PER_DAY)).cast("bigint")
 
 
-def from_epoch_micros(c) -> Column:
-    """The zone-less time that lies the given microseconds after 1970."""
-    return F.timestamp_add("MICROSECOND", _col(c), F.lit("1970-01-01").cast("timestamp_ntz"))
-
-
 def fractional_days_between(start, end) -> Column:
     return (epoch_micros(end) - epoch_micros(start)) / F.lit(float(MICROS_PER_DAY))
 

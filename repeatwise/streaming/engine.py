@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
     DoubleType,
@@ -45,6 +46,7 @@ from repeatwise.plans.store import compacted_pairs, live_pairs
 from repeatwise.schemas import PAIR_FEATURE_WRITES
 from repeatwise.sources.tables import read_stream
 from repeatwise.streaming.ingest import accepted_events, parse_messages, with_batch_id
+from repeatwise.streaming.run import run_query
 
 RECORD_FIELDS = [
     StructField("broker_ts", TimestampNTZType()),
@@ -127,8 +129,9 @@ def run_feature_engine(
     out_dir: str,
     caps: dict[str, int] = BUFFER_CAPS,
     as_of: datetime | str | None = None,
-) -> None:
-    """Run the engine until the available input is consumed.
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Run the engine over the available input, or with a ``trigger`` until stopped.
 
     Per micro-batch it writes the emitted buffers and the pair feature rows
     under ``batch_id=<n>`` (replaced on retry). The feature clock is
@@ -150,14 +153,7 @@ def run_feature_engine(
         rows.write.mode("overwrite").parquet(f"{out_dir}/pair_features/batch_id={batch_id}")
         held.unpersist()
 
-    query = (
-        buffers.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    return run_query(buffers.writeStream.outputMode("update").foreachBatch(write_batch), f"{out_dir}/_checkpoint", trigger)
 
 
 def read_buffers(spark: SparkSession, out_dir: str) -> DataFrame:

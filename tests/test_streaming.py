@@ -74,11 +74,15 @@ def test_parsing_rules(spark):
         (0, 11, '{"user_id":"u","product_id":"p","event_type":"view","timestamp":"2026-06-01T10:00:00"} trailing', "invalid_json"),
         (0, 12, '{"user_id":"u","product_id":"p","event_type":"view","timestamp":"2026-06-01T10:00:00"}{"user_id":"v"}', "invalid_json"),
         (0, 13, '{"user_id":"u","product_id":"p","event_type":"view","timestamp":"2026-06-01T10:00:00"}, 1', "invalid_json"),
+        (0, 14, '{"user_id":"u","user_id":"w","product_id":"p","event_type":"view","timestamp":"2026-06-01T10:00:00"}', "ok"),
+        (0, 15, '{"user_id":"u","product_id":"p","event_type":"view","timestamp":"2026-06-01T10:00:00\\n"}', "bad_timestamp"),
+        (0, 16, '{"user_id":"u","product_id":"p","event_type":"view","timestamp":"2026-06-01T10:00:00+99:99"}', "bad_timestamp"),
     ]
     df = spark.createDataFrame([(p, o, v) for p, o, v, _ in rows], "kafka_partition int, kafka_offset long, msg_value string")
     got = {r["kafka_offset"]: r for r in ingest.parse_messages(df).collect()}
     for _, offset, _, expect in rows:
         assert (got[offset]["reason"] or "ok") == expect, offset
+    assert got[14]["user_id"] == "w"
     assert str(got[1]["ts"]) == "2026-06-01 10:00:00"
     assert str(got[2]["ts"]) == "2026-06-01 10:00:00" and got[2]["amount"] == 0.0
     assert str(got[3]["ts"]) == "2026-06-01 10:00:00.500000"
