@@ -29,7 +29,6 @@ _ANCHORS = {"@": "email", "+": "phone", "://": "login", "IBAN": "iban", **dict.f
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
-_ADDRESS = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])*")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"[\s:]*([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])")
@@ -65,9 +64,14 @@ def text_spans(text: str, anchors: ahocorasick.Automaton) -> list[tuple[int, int
             if at >= dotted_end:
                 run = _DOTTED.match(text, at)
                 dotted_end = run.end()
-                for m in _ADDRESS.finditer(text, at, dotted_end):
-                    if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
-                        add("ip", m.start(), m.end())
+                # Every four parts in turn are one match, as none may overlap.
+                parts, begin = run[0].split("."), at
+                for i in range(0, len(parts) - 3, 4):
+                    four = parts[i : i + 4]
+                    end = begin + sum(map(len, four)) + 3
+                    if all(len(part) <= 3 and int(part or "0") <= 255 for part in (part.lstrip("0") for part in four)):
+                        add("ip", begin, end)
+                    begin = end + 1
             if at >= digits_end:
                 run = _DIGITS.match(text, at)
                 digits_end = run.end()

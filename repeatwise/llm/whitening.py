@@ -168,7 +168,7 @@ def fit_whitening(rows: DataFrame, components: int = COMPONENTS) -> Whitening |
     length, n = len(first["vector"]), rows.count()
     low, rest = (np.array(x, dtype=np.int64) for x in zip(*(divmod(total, n) for total in _exact_sums(rows, length)), strict=True))
     mean = Whitening(n, low, rest, np.zeros((length, 0)), np.zeros(0), 0.0, 0.0)
-    variance = lambda vectors: np.array([sum(float((mean.centred(x) ** 2).sum()) for x in vectors)])
+    variance = lambda vectors: np.array([sum(((mean.centred(x) ** 2).sum() for x in vectors), 0.0)])
     total = float(_summed(rows, variance, length, "double")[0]) / n
     if not total:
         return mean
