@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
+    ArrayType,
     DoubleType,
     IntegerType,
     LongType,
@@ -66,7 +67,8 @@ BUFFER_SCHEMA = StructType(
 #: The state function gets times as microseconds, which hold any date; pandas' times end in 2262.
 TIMES = ["broker_ts", "ts"]
 UPDATE_SCHEMA = StructType([StructField(f.name, LongType() if f.name in TIMES else f.dataType) for f in BUFFER_SCHEMA.fields])
-STATE_SCHEMA = StructType([StructField("records_json", StringType())])
+#: One list for each field of the records that a user's buffers hold.
+STATE_SCHEMA = StructType([StructField(f.name, ArrayType(f.dataType)) for f in UPDATE_SCHEMA.fields if f.name in RECORD_NAMES])
 
 BUFFER_COLUMNS = ["user_id", "buffer", "kafka_partition", "kafka_offset", "position", "product_id", "event_type", "amount", "ts"]
 
@@ -88,31 +90,34 @@ def _keep(records: pd.DataFrame, caps: dict[str, int]) -> pd.DataFrame:
     return records[held].reset_index(drop=True)
 
 
-def buffer_updater(caps: dict[str, int]):
-    """The per-user state function: merge new records, trim to the caps, emit the buffers."""
+def buffer_updater(caps: dict[str, int], idle_seconds: int | None = None):
+    """The per-user state function: merge new records, trim to the caps, emit the buffers.
+
+    After ``idle_seconds`` without a record the user leaves the state, and a row without a buffer says so.
+    """
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (user_id,) = key
-        parts = [b[RECORD_NAMES] for b in batches]
-        if state.exists:
-            old = pd.DataFrame(json.loads(state.get[0]))
-            if len(old):
-                parts.append(old[RECORD_NAMES])
-        records = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=RECORD_NAMES)
-        kept = _keep(records, caps)
-        # Python's JSON keeps every digit of an amount, and ids stay text.
-        state.update((json.dumps(kept[RECORD_NAMES].to_dict("list")),))
+        names = [f.name for f in BUFFER_SCHEMA.fields]
+        if state.hasTimedOut:
+            state.remove()
+            yield pd.DataFrame([{"user_id": user_id}], columns=names)
+            return
+        kept = pd.DataFrame(dict(zip(RECORD_NAMES, state.get, strict=True))) if state.exists else None
+        for batch in batches:
+            # Trimmed after every part, so that a long backlog takes no more memory than the caps.
+            parts = [batch[RECORD_NAMES], *([] if kept is None else [kept[RECORD_NAMES]])]
+            kept = _keep(pd.concat(parts, ignore_index=True), caps)
+        state.update(tuple(kept[name].tolist() for name in RECORD_NAMES))
+        if idle_seconds is not None:
+            state.setTimeoutDuration(idle_seconds * 1000)
         rows = []
-        for name, col in (("all", "pos_all"), ("purchase", "pos_purchase"), ("view", "pos_view")):
-            sel = kept[(kept[col] > 0) & (kept[col] <= caps[name])]
+        for name in BUFFER_CAPS:
+            sel = kept[(kept[f"pos_{name}"] > 0) & (kept[f"pos_{name}"] <= caps[name])]
             if len(sel):
-                out = sel[RECORD_NAMES].copy()
-                out.insert(0, "position", sel[col].astype("int32").to_numpy())
-                out.insert(0, "buffer", name)
-                out.insert(0, "user_id", user_id)
-                rows.append(out)
+                rows.append(sel.assign(user_id=user_id, buffer=name, position=sel[f"pos_{name}"].astype("int32"))[names])
         if rows:
-            yield pd.concat(rows, ignore_index=True)[[f.name for f in BUFFER_SCHEMA.fields]]
+            yield pd.concat(rows, ignore_index=True)
 
     return update
 
@@ -130,17 +135,26 @@ def run_feature_engine(
     caps: dict[str, int] = BUFFER_CAPS,
     as_of: datetime | str | None = None,
     trigger: dict | None = None,
+    idle_seconds: int | None = None,
 ) -> StreamingQuery:
     """Run the engine over the available input, or with a ``trigger`` until stopped.
 
     Per micro-batch it writes the emitted buffers and the pair feature rows
     under ``batch_id=<n>`` (replaced on retry). The feature clock is
-    ``as_of`` when given, else the latest arrival time in the batch.
+    ``as_of`` when given, else the latest arrival time in the batch. With
+    ``idle_seconds``, users without a record for so long leave the state; this
+    needs a ``trigger``, since a query that watches the clock never ends.
     """
+    if idle_seconds is not None and trigger is None:
+        raise ValueError("idle_seconds needs a trigger")
     events = accepted_events(parse_messages(messages)).where(F.col("user_id").isNotNull())
     events = events.withColumns({c: epoch_micros(c) for c in TIMES})
     buffers = events.groupBy("user_id").applyInPandasWithState(
-        buffer_updater(caps), UPDATE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        buffer_updater(caps, idle_seconds),
+        UPDATE_SCHEMA,
+        STATE_SCHEMA,
+        "update",
+        GroupStateTimeout.NoTimeout if idle_seconds is None else GroupStateTimeout.ProcessingTimeTimeout,
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -157,10 +171,10 @@ def run_feature_engine(
 
 
 def read_buffers(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Final buffers: for each user, the rows emitted by the last batch that touched the user."""
+    """Final buffers: for each user still in the state, the rows emitted by the last batch that touched the user."""
     rows = spark.read.schema(with_batch_id(BUFFER_SCHEMA)).parquet(f"{out_dir}/buffers")
     last = rows.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(last, ["user_id", "batch_id"], "left_semi").select(*BUFFER_COLUMNS)
+    return rows.join(last, ["user_id", "batch_id"], "left_semi").where(F.col("buffer").isNotNull()).select(*BUFFER_COLUMNS)
 
 
 def pair_feature_log(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -206,7 +220,7 @@ def engine_state_stats(spark: SparkSession, out_dir: str, as_of: datetime | str,
     stored record has that type.
     """
     state = spark.read.format("statestore").load(f"{out_dir}/_checkpoint")
-    held = state.select(F.from_json(F.col("value.groupState.records_json"), "struct<event_type: array<string>>").alias("s"))
+    held = state.select(F.col("value.groupState").alias("s")).where("s is not null")
     per_user = held.select(
         F.size("s.event_type").alias("_n"),
         F.array_contains("s.event_type", "purchase").alias("_p"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import time
 from datetime import datetime
 
 import pandas as pd
@@ -170,3 +171,23 @@ def test_engine_state_keeps_values_over_batches(spark, scratch_dir):
     assert sorted(r["ts"].year for r in got) == [2026, 2026, 3000]
     capped = engine.stream_user_buffers(spark, f"{scratch_dir}/in", caps={"all": 1, "purchase": 1, "view": 1})
     assert capped.where("buffer = 'all'").count() == 1
+
+
+def test_idle_users_leave_the_state(spark, scratch_dir):
+    # Made-up records.
+    value = '{"user_id":"%s","product_id":"p","event_type":"view","timestamp":"2026-06-01T10:00:00"}'
+    rows = [("shop-events", 0, n, u, value % u, datetime(2026, 6, 1)) for n, u in enumerate("abc")]
+    spark.createDataFrame(rows, ingest.EVENT_MESSAGES).write.parquet(f"{scratch_dir}/in/event_messages.parquet/day=0")
+    messages, out = read_stream(spark, f"{scratch_dir}/in", "event_messages"), f"{scratch_dir}/out"
+    with pytest.raises(ValueError, match="trigger"):
+        engine.run_feature_engine(spark, messages, out, idle_seconds=2)
+    query = engine.run_feature_engine(spark, messages, out, trigger={"processingTime": "1 second"}, idle_seconds=2)
+    try:
+        end = time.monotonic() + 90
+        while len(query.recentProgress) < 2 or query.recentProgress[-1].stateOperators[0].numRowsTotal:
+            assert query.isActive and time.monotonic() < end
+            time.sleep(0.5)
+        assert max(p.stateOperators[0].numRowsTotal for p in query.recentProgress if p.stateOperators) == 3
+    finally:
+        query.stop()
+    assert engine.read_buffers(spark, out).count() == 0
