@@ -144,17 +144,25 @@ def feature_store_training_set(spark: SparkSession, folder: str, out_dir: str |
     return write_table(rows, f"{out_dir}/training_set")
 
 
-def on_demand_request_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Request amount over the user's average transaction (from a snapshot of the last day) and a purchase flag."""
+def request_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """What features of a request can be computed from: the request, and its user's snapshot of the last day."""
     requests = read_table(spark, folder, "score_requests").where(F.col("user_id").isNotNull())
     probes = requests.select("request_id", "user_id", "requested_at", "current_amount", F.col("event_type").alias("request_event_type"))
     log = within_reach(
         read_table(spark, folder, "user_feature_log"), "feature_timestamp", probes, "requested_at", REQUEST_VIEW_TTL_DAYS * MICROS_PER_DAY
     )
-    matched = snapshot_asof(probes, "requested_at", log, REQUEST_VIEW_TTL_DAYS)
+    return snapshot_asof(probes, "requested_at", log, REQUEST_VIEW_TTL_DAYS)
+
+
+def on_demand_request_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Request amount over the user's average transaction (from a snapshot of the last day) and a purchase flag.
+
+    Other features of :func:`request_inputs` can come from a function of the
+    caller's own, see :func:`repeatwise.operators.on_demand.with_on_demand_features`.
+    """
     avg = F.col("avg_transaction_amount")
     divisor = F.when(avg == 0, F.lit(1.0)).otherwise(avg)
-    return matched.select(
+    return request_inputs(spark, folder).select(
         "request_id",
         (F.col("current_amount") / divisor).alias("amount_vs_avg_ratio"),
         F.coalesce((F.col("request_event_type") == F.lit("purchase")).cast("int"), F.lit(0)).alias("is_purchase_event"),
