@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from repeatwise.llm.tables import broadcast_if_small, free_name, read, written
 from repeatwise.llm.words import slices, text_bytes
 
-#: Labelled documents that a model is trained on at most, and the longest of them in characters.
+#: Labelled documents that a model is trained on at most.
 TRAINING_ROWS = 3000
-TRAINING_CHARS = 20_000
 BUCKETS = 1 << 13
 DIMENSIONS = 16
 EPOCHS = 12
@@ -83,19 +82,36 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def train_language_model(texts: list[str], languages: list[str], seed: int = 7) -> LanguageModel:
-    """Fit embeddings and softmax on labelled texts; every fifth text only calibrates. With one language, every text is in it."""
+def _subword_counts(text: np.ndarray) -> np.ndarray:
+    """How often each bucket occurs in the bytes of a text."""
+    counts, step = np.zeros(BUCKETS, dtype=np.int64), 1 << 19
+    for low in range(0, len(text), step):
+        data = _FOLD[text[low : low + step + max(_SIZES) - 1]]
+        for size in _SIZES:
+            counts += np.bincount(_buckets(data, size)[:step], minlength=BUCKETS)
+    return counts
+
+
+def _count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replaces each text by its buckets and their counts, which are few however long it is."""
+    for batch in (part for whole in batches for part in slices(whole)):
+        offsets, raw = text_bytes(batch.column("text"))
+        counts = [_subword_counts(raw[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+        some = [np.flatnonzero(c) for c in counts]
+        columns = [batch.column("hash"), batch.column("lang"), pa.array(some, pa.list_(pa.int32())), pa.array([c[i] for c, i in zip(counts, some, strict=True)], pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, ["hash", "lang", "buckets", "counts"])
+
+
+def train_language_model(share: np.ndarray, languages: list[str], seed: int = 7) -> LanguageModel:
+    """Fit embeddings and softmax on labelled texts, given as counts of buckets; every fifth text only calibrates.
+
+    With one language, every text is in it.
+    """
     names = sorted(set(languages))
     label = np.searchsorted(names, languages)
-    offsets, raw = text_bytes(pa.array(texts, pa.large_string()))
-    share = np.zeros((len(texts), BUCKETS), dtype=np.float32)
-    for i in range(len(texts)):
-        data = _FOLD[raw[offsets[i] : offsets[i + 1]]]
-        for size in _SIZES:
-            share[i] += np.bincount(_buckets(data, size), minlength=BUCKETS)
-    share /= np.maximum(share.sum(axis=1, keepdims=True), 1)
+    share = share / np.maximum(share.sum(axis=1, keepdims=True), 1)
     rng = np.random.default_rng(seed)
-    held = np.arange(len(texts)) % 5 == 4
+    held = np.arange(len(share)) % 5 == 4
     train = np.flatnonzero(~held)
     embedding = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     weight, bias = rng.normal(0, 0.1, (DIMENSIONS, len(names))).astype(np.float32), np.zeros(len(names), dtype=np.float32)
@@ -124,14 +140,17 @@ def train_language_model(texts: list[str], languages: list[str], seed: int = 7)
 def training_sample(labelled: DataFrame, text: str, language: str, rows: int) -> DataFrame:
     """At most `rows` distinct labelled texts (text, lang), drawn by a hash of the text; every language has the same number or all it has."""
     labelled = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang"), F.xxhash64(text).alias("hash")).filter(
-        F.col("lang").isNotNull() & has_letter(F.col("text")) & (F.length("text") <= TRAINING_CHARS)
+        F.col("lang").isNotNull() & has_letter(F.col("text"))
     )
-    sizes = written(labelled.select("lang", "hash").distinct().groupBy("lang").agg(F.count("*").alias("texts")), "languages")
+    texts = written(labelled.select("lang", "hash").distinct(), "labelled")
+    sizes = written(texts.groupBy("lang").agg(F.count("*").alias("texts")), "languages")
     each = _equal_share([r["texts"] for r in sizes.orderBy("texts").limit(rows).collect()], rows)
     # Texts of a language lie evenly between 0 and 1; so do those below its share, once divided by it.
     place = (F.col("hash") / F.lit(2.0**64) + 0.5) / F.least(F.lit(each) / F.col("texts"), F.lit(1.0))
-    drawn = labelled.join(broadcast_if_small(sizes), "lang").withColumn("place", place).filter("place <= 1")
-    return drawn.dropDuplicates(["lang", "hash"]).orderBy("place", "lang").limit(rows).select("text", "lang")
+    drawn = texts.join(broadcast_if_small(sizes), "lang").withColumn("place", place).filter("place <= 1")
+    # Chosen without their texts, which may be long.
+    drawn = written(drawn.orderBy("place", "lang").limit(rows).select("lang", "hash"), "drawn")
+    return labelled.join(broadcast_if_small(drawn), ["lang", "hash"]).dropDuplicates(["lang", "hash"]).select("text", "lang")
 
 
 def _equal_share(sizes: list[int], rows: int) -> float:
@@ -144,13 +163,18 @@ def _equal_share(sizes: list[int], rows: int) -> float:
 
 
 def fit_language_model(labelled: DataFrame, text: str = "text", language: str = "lang", rows: int = TRAINING_ROWS) -> LanguageModel:
-    """A model from at most `rows` labelled texts; no more than these reach the driver."""
-    drawn = training_sample(labelled, text, language, rows).collect()
-    drawn.sort()
-    order = np.random.default_rng(1).permutation(len(drawn))
-    if not drawn:
+    """A model from at most `rows` labelled texts, however long; only their counts of subwords reach the driver."""
+    drawn = training_sample(labelled, text, language, rows).select("text", "lang", F.xxhash64("text").alias("hash"))
+    found = drawn.mapInArrow(_count_subwords, "hash long, lang string, buckets array<int>, counts array<long>").toArrow().sort_by([("hash", "ascending"), ("lang", "ascending")])
+    if not len(found):
         return LanguageModel([UNDETERMINED], np.zeros((BUCKETS, 1)), np.zeros(1), 1.0, 0.0)
-    return train_language_model([drawn[i].text for i in order], [drawn[i].lang for i in order])
+    found = found.combine_chunks()
+    flat = lambda name: found.column(name).combine_chunks().flatten().to_numpy()
+    owner = np.repeat(np.arange(len(found)), pa.compute.list_value_length(found.column("buckets")).to_numpy())
+    share = np.zeros((len(found), BUCKETS), dtype=np.float32)
+    share[owner, flat("buckets")] = flat("counts")
+    order = np.random.default_rng(1).permutation(len(found))
+    return train_language_model(share[order], [found.column("lang")[int(i)].as_py() for i in order])
 
 
 def has_letter(text: Column) -> Column:
