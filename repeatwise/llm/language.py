@@ -92,24 +92,24 @@ def _subword_counts(text: np.ndarray) -> np.ndarray:
     return counts
 
 
-def _count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replaces each text by its buckets and their counts, which are few however long it is."""
+def _subword_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replaces each text by its buckets and their shares of its subwords, which are few however long it is."""
     for batch in (part for whole in batches for part in slices(whole)):
         offsets, raw = text_bytes(batch.column("text"))
         counts = [_subword_counts(raw[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
         some = [np.flatnonzero(c) for c in counts]
-        columns = [batch.column("hash"), batch.column("lang"), pa.array(some, pa.list_(pa.int32())), pa.array([c[i] for c, i in zip(counts, some, strict=True)], pa.list_(pa.int64()))]
-        yield pa.RecordBatch.from_arrays(columns, ["hash", "lang", "buckets", "counts"])
+        shares = [(c[i] / max(1, c.sum())).astype(np.float32) for c, i in zip(counts, some, strict=True)]
+        columns = [batch.column("hash"), batch.column("lang"), pa.array(some, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))]
+        yield pa.RecordBatch.from_arrays(columns, ["hash", "lang", "buckets", "shares"])
 
 
 def train_language_model(share: np.ndarray, languages: list[str], seed: int = 7) -> LanguageModel:
-    """Fit embeddings and softmax on labelled texts, given as counts of buckets; every fifth text only calibrates.
+    """Fit embeddings and softmax on labelled texts, given as shares of buckets; every fifth text only calibrates.
 
     With one language, every text is in it.
     """
     names = sorted(set(languages))
     label = np.searchsorted(names, languages)
-    share = share / np.maximum(share.sum(axis=1, keepdims=True), 1)
     rng = np.random.default_rng(seed)
     held = np.arange(len(share)) % 5 == 4
     train = np.flatnonzero(~held)
@@ -163,18 +163,18 @@ def _equal_share(sizes: list[int], rows: int) -> float:
 
 
 def fit_language_model(labelled: DataFrame, text: str = "text", language: str = "lang", rows: int = TRAINING_ROWS) -> LanguageModel:
-    """A model from at most `rows` labelled texts, however long; only their counts of subwords reach the driver."""
+    """A model from at most `rows` labelled texts, however long; only their shares of subwords reach the driver."""
     drawn = training_sample(labelled, text, language, rows).select("text", "lang", F.xxhash64("text").alias("hash"))
-    found = drawn.mapInArrow(_count_subwords, "hash long, lang string, buckets array<int>, counts array<long>").toArrow().sort_by([("hash", "ascending"), ("lang", "ascending")])
+    found = drawn.mapInArrow(_subword_shares, "hash long, lang string, buckets array<int>, shares array<float>").toArrow().sort_by([("hash", "ascending"), ("lang", "ascending")])
     if not len(found):
         return LanguageModel([UNDETERMINED], np.zeros((BUCKETS, 1)), np.zeros(1), 1.0, 0.0)
     found = found.combine_chunks()
     flat = lambda name: found.column(name).combine_chunks().flatten().to_numpy()
     owner = np.repeat(np.arange(len(found)), pa.compute.list_value_length(found.column("buckets")).to_numpy())
-    share = np.zeros((len(found), BUCKETS), dtype=np.float32)
-    share[owner, flat("buckets")] = flat("counts")
     order = np.random.default_rng(1).permutation(len(found))
-    return train_language_model(share[order], [found.column("lang")[int(i)].as_py() for i in order])
+    share = np.zeros((len(found), BUCKETS), dtype=np.float32)
+    share[np.argsort(order)[owner], flat("buckets")] = flat("shares")
+    return train_language_model(share, [found.column("lang")[int(i)].as_py() for i in order])
 
 
 def has_letter(text: Column) -> Column:
