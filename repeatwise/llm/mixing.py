@@ -28,7 +28,7 @@ SEED = 17
 PARTS = 1024
 
 #: Any prime above the number of blocks of a source makes `number * prime`, modulo that number, a permutation.
-_PRIMES = (2**61 - 1, 10**18 + 3)
+_PRIMES = (2**61 - 1, 10**18 + 3, 10**18 + 9)
 _WORDS = r"(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+){1,"
 
 
@@ -62,38 +62,38 @@ def source_targets(sizes: DataFrame, budget: float = BUDGET, weights: tuple = WE
     )
 
 
-def lay_out(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text", parts: int = PARTS, with_text: bool = False) -> DataFrame:
-    """Each row's place in its source: doc_id, source, size in words, `part` and `row` (unique in a source), `start` (words before it), on demand text.
+def lay_out(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text", parts: int = PARTS) -> DataFrame:
+    """Each row's place in its source: doc_id, text_hash, source, size in words, `part` and `row` (unique in a source), `start` (words before it).
 
-    Rows are ordered by a hash of the id, so that a source that holds most rows is laid out by many tasks.
+    Rows are ordered by hashes of id and text, so that a source that holds most rows is laid out by many tasks.
     Equal rows are interchangeable; each gets a place of its own.
     """
-    kept = [F.col(text).alias("text")] if with_text else []
-    sized = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), *kept).withColumn(
-        "part", F.pmod(F.xxhash64("doc_id", "size"), F.lit(parts)).cast("int")
-    )
-    in_part = Window.partitionBy("source", "part").orderBy("doc_id", "size")
+    sized = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
+    sized = sized.withColumn("part", F.pmod(F.xxhash64("doc_id", "size"), F.lit(parts)).cast("int"))
+    in_part = Window.partitionBy("source", "part").orderBy("doc_id", "size", "text_hash")
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         sized.groupBy("source", "part").agg(F.sum("size").alias("words")).select(
-            F.col("source").alias("of"), F.col("part").alias("at"), F.coalesce(F.sum("words").over(earlier.partitionBy("source")), F.lit(0)).alias("offset")
+            F.col("source").alias("of"), F.col("part").alias("at"), F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("offset")
         )
     )
     return (
         sized.withColumn("row", F.row_number().over(in_part))
         .withColumn("before", F.sum("size").over(in_part.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
         .join(offsets, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("at")))
-        .select("doc_id", "source", "size", "part", "row", (F.col("offset") + F.col("before")).alias("start"), *(["text"] if with_text else []))
+        .select("doc_id", "text_hash", "source", "size", "part", "row", (F.col("offset") + F.col("before")).alias("start"))
     )
 
 
 def mix_sources(placed: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
-    """The mix as pieces of documents: shard, source, slot, number (of the block), doc_id, part, row, first_word, words.
+    """The mix as pieces of documents: shard, slot, the columns of `placed`, piece (its number in the document), first_word, words.
 
-    `placed` comes from `lay_out`, `targets` from `source_targets`. If `placed` has texts, so do the pieces. A source's last, shorter block keeps its
+    `placed` comes from `lay_out`, `targets` from `source_targets`. A source's last, shorter block keeps its
     place in every pass, and its last slot is cut to the words that its target still lacks, so that each source
     gives its target to the word. The same rows and seed give the same mix.
     """
+    # Spark would merge the few rows that the slots come from into one task, if the number of tasks weren't given.
+    tasks = shards + int((targets.agg(F.sum("target")).first()[0] or 0) / block_words / 1_000_000)
     full = F.ceil(F.col("source_size") / block_words)
     slots = (
         targets.select("source", "source_size", F.round("target").cast("long").alias("target"), full.alias("blocks"))
@@ -102,7 +102,7 @@ def mix_sources(placed: DataFrame, targets: DataFrame, block_words: int = BLOCK_
         .withColumn("pass", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("target") - 1) / F.col("source_size")))))
         .withColumn("due", F.least("source_size", F.col("target") - F.col("pass") * F.col("source_size")))
         .withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.ceil(F.col("due") / block_words) - 1) / 10_000))))
-        .repartition("source", "pass", "chunk")
+        .repartition(tasks, "source", "pass", "chunk")
         .withColumn("order", F.explode(F.sequence(F.col("chunk") * 10_000, F.least(F.col("chunk") * 10_000 + 9_999, F.ceil(F.col("due") / block_words) - 1))))
         .withColumn("number", _permuted(F.col("order"), F.floor(F.col("source_size") / block_words), F.col("pass"), F.col("source"), seed))
         .select(
@@ -115,25 +115,19 @@ def mix_sources(placed: DataFrame, targets: DataFrame, block_words: int = BLOCK_
     )
     end = F.col("start") + F.col("size")
     first = F.floor(F.col("start") / block_words)
-    with_text = "text" in placed.columns
-    if with_text:
-        texts = F.posexplode(_cut(F.col("text"), block_words - F.col("start") % block_words, block_words)).alias("place", "piece")
-        blocks = placed.filter("size > 0").select("doc_id", "source", "part", "row", "size", "start", texts).withColumn("block", first + F.col("place"))
-    else:
-        blocks = placed.filter("size > 0").withColumn("block", F.explode(F.sequence(first, F.floor((end - 1) / block_words))))
     pieces = (
-        blocks
+        placed.filter("size > 0")
+        .withColumn("block", F.explode(F.sequence(first, F.floor((end - 1) / block_words))))
         .withColumn("from", F.greatest("start", F.col("block") * block_words))
         .withColumn("to", F.least(end, (F.col("block") + 1) * block_words))
     )
     used = F.least("to", F.col("block") * block_words + F.col("use")) - F.col("from")
-    text = [F.regexp_substr("piece", F.concat(F.lit(_WORDS), F.col("words"), F.lit("}"))).alias("text")] if with_text else []
     return (
         # Slots grow with the corpus, which Spark can't tell from the few targets they come from.
         pieces.join(slots.hint("merge"), F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("number")))
         .withColumn("words", used)
         .filter("words > 0")
-        .select("shard", "source", "slot", "number", "doc_id", "part", "row", (F.col("from") - F.col("start")).alias("first_word"), "words", *text)
+        .select("shard", "slot", *placed.columns, (F.col("block") - first).cast("int").alias("piece"), (F.col("from") - F.col("start")).alias("first_word"), "words")
     )
 
 
@@ -148,15 +142,34 @@ def _permuted(order: Column, blocks: Column, turn: Column, source: Column, seed:
     """A permutation of the numbers below `blocks`, another one for each source and pass; the number `blocks` itself stays."""
     within = F.greatest(blocks, F.lit(1)).cast("decimal(18,0)")
     shift = F.pmod(F.xxhash64(source, turn, F.lit(seed)), F.greatest(blocks, F.lit(1))).cast("decimal(18,0)")
-    step = lambda x, prime: (x.cast("decimal(18,0)") * F.lit(prime).cast("decimal(19,0)") % within + shift) % within
-    return F.when(order < blocks, reduce(step, _PRIMES, order).cast("long")).otherwise(order)
+    primes = F.array(*(F.lit(prime).cast("decimal(19,0)") for prime in _PRIMES))
+    # Two of the three primes, other ones in the next pass: with the same ones it would be the last pass moved on.
+    factor = lambda i: F.get(primes, F.pmod(F.xxhash64(source, F.lit(seed)) % len(_PRIMES) + turn + i, F.lit(len(_PRIMES))).cast("int"))
+    step = lambda x, i: (x.cast("decimal(18,0)") * factor(i) % within + shift) % within
+    return F.when(order < blocks, reduce(step, range(2), order).cast("long")).otherwise(order)
+
 
+def mixed_texts(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The mix of `docs` as rows (shard, slot, source, doc_id, first_word, words, text); those of a slot make up one block.
 
-def mixed_texts(docs: DataFrame) -> DataFrame:
-    """The mix of `docs` as rows (shard, slot, source, doc_id, first_word, words, text); those of a slot make up one block."""
-    placed = written(lay_out(docs, with_text=True), "places")
+    Blocks are laid out and dealt without the texts. Each text is then fetched once, for all of its pieces.
+    """
+    placed = written(lay_out(docs), "places")
     targets = written(source_targets(placed.groupBy("source").agg(F.sum("size").alias("source_size"))), "targets")
-    return mix_sources(placed, targets).select("shard", "slot", "source", "doc_id", "first_word", "words", "text")
+    owner = F.xxhash64("doc_id", "source").alias("owner")
+    of_row = ["doc_id", "text_hash", "source", "part", "row", "start"]
+    taken = mix_sources(placed, targets, block_words).groupBy(*of_row).agg(F.collect_list(F.struct("shard", "slot", "piece", "first_word", "words")).alias("taken"))
+    # Equal rows have places of their own, but one text serves them all.
+    texts = docs.select(owner, F.xxhash64("text").alias("text_hash"), "text").dropDuplicates(["owner", "text_hash"])
+    cut = _cut(F.col("text"), block_words - F.col("start") % block_words, block_words)
+    # The pieces are bound to a variable, so that a text is cut once.
+    filled = F.transform(F.array(cut), lambda pieces: F.transform("taken", lambda t: t.withField("text", F.get(pieces, t["piece"]))))[0]
+    return (
+        taken.select(owner, *of_row, "taken")
+        .join(texts.hint("merge"), ["owner", "text_hash"])
+        .select("source", "doc_id", F.explode(filled).alias("t"))
+        .select("t.shard", "t.slot", "source", "doc_id", "t.first_word", "t.words", F.regexp_substr("t.text", F.concat(F.lit(_WORDS), F.col("t.words"), F.lit("}"))).alias("text"))
+    )
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
