@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from repeatwise.config import FEATURE_NAMES, configured_chunk_width
 from repeatwise.functions.features import mean_or_zero, repeat_purchase_count, view_to_purchase_ratio
-from repeatwise.functions.time import MICROS_PER_DAY, chunk_of, epoch_micros, parse_width
+from repeatwise.functions.time import MICROS_PER_DAY, epoch_micros, parse_width
+from repeatwise.operators.chunks import balanced_chunks
 from repeatwise.operators.running import running_aggregate, running_aggregates_by_user_and_pair
 
 _USER_SPECS = [
@@ -82,7 +83,7 @@ def history_features(
     """
     width = parse_width(configured_chunk_width(events.sparkSession, chunk_width))
     line = _timeline(events, probes, probe_cols)
-    chunk = chunk_of("_t", width)
+    line, chunk = balanced_chunks(line, "_t", events, width)
     if pair:
         line = running_aggregates_by_user_and_pair(line, ["user_id"], ["product_id"], "_t", _USER_SPECS, _PAIR_SPECS, chunk)
     else:

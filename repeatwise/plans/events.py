@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from repeatwise.config import configured_chunk_width, output_path
 from repeatwise.functions.features import is_purchase, is_view, view_to_purchase_ratio
-from repeatwise.functions.time import chunk_of, epoch_micros, floor_days_between, from_epoch_micros, iso_text, ntz, parse_width
+from repeatwise.functions.time import epoch_micros, floor_days_between, from_epoch_micros, iso_text, ntz, parse_width
+from repeatwise.operators.chunks import balanced_chunks
 from repeatwise.operators.combine import merge_single_rows
+from repeatwise.operators.ranking import running_count
 from repeatwise.operators.running import running_aggregate
 from repeatwise.sources.events import EVENT_COLUMNS, quarantined_events_of, raw_events, valid_events
 from repeatwise.sources.tables import write_table
@@ -187,8 +189,8 @@ def purchase_gap_days(spark: SparkSession, folder: str, chunk_width=None) -> Dat
         "event_id",
         "ts",
     )
-    chunk = chunk_of("_t", parse_width(configured_chunk_width(spark, chunk_width)))
-    line = running_aggregate(marks.unionByName(probes), ["user_id"], "_t", [("_prev", "max", "_pts")], chunk)
+    line, chunk = balanced_chunks(marks.unionByName(probes), "_t", purchases, parse_width(configured_chunk_width(spark, chunk_width)))
+    line = running_aggregate(line, ["user_id"], "_t", [("_prev", "max", "_pts")], chunk)
     prev = from_epoch_micros(F.col("_prev"))
     return line.where(F.col("event_id").isNotNull()).select(
         "event_id",
@@ -202,13 +204,11 @@ def purchase_gap_days(spark: SparkSession, folder: str, chunk_width=None) -> Dat
 def categorical_codes(spark: SparkSession, folder: str, column: str = "event_type") -> DataFrame:
     """0-based codes of a string column's distinct values in code-point order, with row counts.
 
-    Codes are a running count over the sorted distinct values, chunked by the
-    values' first two characters so that no single task ranks them all.
+    Codes are a running count over the sorted distinct values, within ranges
+    of about equally many values, so that no single task ranks them all.
     """
     counts = valid_events(spark, folder).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
-    marked = counts.withColumn("_all", F.lit(0)).withColumn("_one", F.lit(1).cast("bigint"))
-    chunk = F.substring(F.col(column), 1, 2)
-    ranked = running_aggregate(marked, ["_all"], column, [("_n", "sum", "_one")], chunk)
+    ranked = running_count(counts, column, "_n", output_path(spark, folder, f"value_ranges/{column}"))
     return ranked.select(column, (F.col("_n") - 1).cast("int").alias("code"), F.col("rows").cast("bigint").alias("rows"))
 
 

@@ -24,7 +24,8 @@ from repeatwise.config import (
     workspace,
 )
 from repeatwise.functions.features import is_purchase, repeat_purchase_count
-from repeatwise.functions.time import chunk_of, ntz, parse_width, plus_days
+from repeatwise.functions.time import ntz, parse_width, plus_days
+from repeatwise.operators.chunks import balanced_chunks
 from repeatwise.operators.history import history_features
 from repeatwise.operators.running import running_aggregate, running_aggregates_by_user_and_pair
 from repeatwise.sources.events import quarantined_events_of, raw_events, valid_events
@@ -246,7 +247,7 @@ def running_history(spark: SparkSession, folder: str, chunk_width=None) -> DataF
         view.cast("bigint").alias("_view"),
         F.when(buy, F.col("amount")).otherwise(F.lit(0.0)).alias("_spend"),
     )
-    chunk = chunk_of("ts", parse_width(configured_chunk_width(valid.sparkSession, chunk_width)))
+    data, chunk = balanced_chunks(data, "ts", valid, parse_width(configured_chunk_width(spark, chunk_width)))
     data = running_aggregates_by_user_and_pair(
         data,
         ["user_id"],
@@ -289,13 +290,13 @@ def running_distinct_products(spark: SparkSession, folder: str, chunk_width=None
     none = F.lit(None).cast("bigint")
     fv = firsts.where(F.col("_fv").isNotNull()).select(none.alias("event_id"), "user_id", F.col("_fv").alias("ts"), one.alias("_dv"), zero.alias("_dp"))
     fp = firsts.where(F.col("_fp").isNotNull()).select(none.alias("event_id"), "user_id", F.col("_fp").alias("ts"), zero.alias("_dv"), one.alias("_dp"))
-    line = events.unionByName(fv).unionByName(fp)
+    line, chunk = balanced_chunks(events.unionByName(fv).unionByName(fp), "ts", valid, parse_width(configured_chunk_width(spark, chunk_width)))
     line = running_aggregate(
         line,
         ["user_id"],
         "ts",
         [("distinct_products_viewed", "sum", "_dv"), ("distinct_products_purchased", "sum", "_dp")],
-        chunk_of("ts", parse_width(configured_chunk_width(valid.sparkSession, chunk_width))),
+        chunk,
     )
     return line.where(F.col("event_id").isNotNull()).select(
         "event_id",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from repeatwise.config import USER_VIEW_FEATURES
-from repeatwise.plans import store
+from repeatwise.plans import pair_table, store
 from tests.conftest import duck
 
 
@@ -54,3 +54,27 @@ def test_fill_leaves_no_missing_values(spark, data_dir):
     for c in USER_VIEW_FEATURES:
         cond = cond | F.col(c).isNull() | F.isnan(F.col(c).cast("double"))
     assert rows.where(cond).count() == 0
+
+
+def test_merged_writes_equal_a_full_compaction(spark, data_dir, scratch_dir):
+    writes = store.pair_feature_writes(spark, f"{data_dir}/sf0.001")
+    low, high = writes.agg(F.percentile_approx("batch_id", [0.3, 0.99])).first()[0]
+    for last in (low, high, high, None):
+        known = writes if last is None else writes.where(F.col("batch_id") <= last)
+        got, want = pair_table.merge_writes(known, scratch_dir, buckets=16), store.compacted_pairs(known)
+        key = [*store.PAIR, "last_updated", "batch_id", "write_count"]
+        assert got.columns == want.columns and got.count() == want.count()
+        assert got.select(key).exceptAll(want.select(key)).count() == 0
+    runs = spark.read.parquet(f"{scratch_dir}/merges").orderBy("run").collect()
+    assert len(runs) == 3 and len(runs[2]["buckets"]) < len(runs[1]["buckets"])
+
+
+def test_a_merge_rewrites_only_the_buckets_of_new_writes(spark, data_dir, scratch_dir):
+    writes = store.pair_feature_writes(spark, f"{data_dir}/sf0.001")
+    pair_table.merge_writes(writes, scratch_dir)
+    one = writes.limit(1).withColumn("batch_id", F.lit(10**9).cast("long")).withColumn("event_count", F.lit(77).cast("long"))
+    one = one.withColumn("last_updated", F.lit("2027-01-01 00:00:00").cast("timestamp_ntz"))
+    got = pair_table.merge_writes(writes.unionByName(one), scratch_dir)
+    assert got.where("event_count = 77 and batch_id = 1000000000").count() == 1
+    assert got.count() == store.compacted_pairs(writes).count()
+    assert min(len(r["buckets"]) for r in spark.read.parquet(f"{scratch_dir}/merges").collect()) == 1
