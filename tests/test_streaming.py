@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import time
+from collections import Counter
 from datetime import datetime
 
 import pandas as pd
@@ -191,3 +192,17 @@ def test_idle_users_leave_the_state(spark, scratch_dir):
     finally:
         query.stop()
     assert engine.read_buffers(spark, out).count() == 0
+
+
+def test_redelivered_records_are_dropped_within_a_delay(spark, scratch_dir):
+    # Made-up records: each hour has 20 new ones and repeats those of the hour before and the first of all.
+    value = '{"user_id":"u%d","product_id":"p","event_type":"view","timestamp":"2026-06-01T10:00:00"}'
+    for hour in range(12):
+        numbers = [n for n in range(20 * max(hour - 1, 0), 20 * (hour + 1))] + [0]
+        rows = [("shop-events", 0, 100 * hour + i, "k", value % n, datetime(2026, 6, 1, hour)) for i, n in enumerate(numbers)]
+        spark.createDataFrame(rows, ingest.EVENT_MESSAGES).coalesce(1).write.parquet(f"{scratch_dir}/in/event_messages.parquet/hour={hour}")
+    messages = read_stream(spark, f"{scratch_dir}/in", "event_messages", max_files_per_trigger=1)
+    query = ingest.run_ingest(spark, messages, f"{scratch_dir}/out", redelivery_delay="2 hours")
+    count = Counter(r["user_id"] for r in ingest.read_accepted(spark, f"{scratch_dir}/out").collect())
+    assert len(count) == 240 and all(n == 1 for user, n in count.items() if user != "u0") and 1 < count["u0"] < 12
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < 120
