@@ -21,9 +21,10 @@ from repeatwise.llm.zones import paired_zones, smallest_reached
 
 LEAST_COSINE = 0.9
 BLOCK_DIMENSIONS = 16
-ZONE_ROWS = 4096
-#: Rows compared at a time.
-_STRIP = 512
+#: Numbers in the vectors of one zone. Larger zones mean fewer copies of each vector, and more memory of a task.
+ZONE_VALUES = 1 << 20
+#: Rows compared at a time; so few that their products stay in the processor's cache.
+_STRIP = 64
 
 
 def similar_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
@@ -40,7 +41,9 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, vec_
     classes = written(
         rows.dropna().groupBy("vector").agg(F.min("vec_id").alias("id"), F.countDistinct("vec_id").alias("copies")).withColumn("length", F.size("vector")), "classes"
     )
-    posted = paired_zones(classes, ["length"], "id", ZONE_ROWS)
+    posted = paired_zones(classes, ["length"], "id", F.greatest(F.lit(1), F.floor(F.lit(ZONE_VALUES) / F.col("length"))), few_groups=True)
+    # With a given number of partitions, Spark doesn't merge them; by their size it would, but two zones take long to compare.
+    posted = posted.repartition(int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "length", "low", "high")
     found = written(posted.groupBy("length", "low", "high").applyInArrow(_joiner(least_cosine), "id long, linked long, least long"), "links")
 
     same_id = rows.dropna().join(classes.select("vector", "id"), "vector").select("vec_id", "id")
@@ -87,16 +90,19 @@ def _pairs(left: np.ndarray, right: np.ndarray, least_cosine: float) -> np.ndarr
     blocks = max(1, length // BLOCK_DIMENSIONS)
     # Half of a block's share of the squared distance, with room for single precision.
     budget = (1 - least_cosine) / blocks + 1e-5
-    parts = [(np.ascontiguousarray(a, dtype=np.float32), np.ascontiguousarray(b.T, dtype=np.float32)) for a, b in zip(np.array_split(left @ rotation, blocks, axis=1), np.array_split(right @ rotation, blocks, axis=1), strict=True)]
+    half = lambda part: (part * part).sum(axis=1, keepdims=True) / 2
+    one = lambda part: np.ones((len(part), 1))
+    # Two more columns make each product what is left of the budget: a.b - b.b/2 - a.a/2 + budget.
+    parts = [
+        (np.hstack([a, one(a), budget - half(a)]).astype(np.float32), np.ascontiguousarray(np.hstack([b, -half(b), one(b)]).T, dtype=np.float32))
+        for a, b in zip(np.array_split(left @ rotation, blocks, axis=1), np.array_split(right @ rotation, blocks, axis=1), strict=True)
+    ]
     found = []
     for low in range(0, len(left), _STRIP):
-        near = np.zeros((min(_STRIP, len(left) - low), len(right)), dtype=bool)
-        for a, b in parts:
-            strip = a[low : low + _STRIP]
-            product = strip @ b
-            product -= (b * b).sum(axis=0) / 2
-            near |= product >= ((strip * strip).sum(axis=1) / 2 - budget)[:, None]
-        i, j = np.nonzero(near)
+        most, *others = (a[low : low + _STRIP] @ b for a, b in parts)
+        for rest in others:
+            np.maximum(most, rest, out=most)
+        i, j = np.divmod(np.flatnonzero(most >= 0), len(right))
         for at in range(0, len(i), 1 << 17):  # bounds the memory where most pairs are candidates
             x, y = i[at : at + (1 << 17)] + low, j[at : at + (1 << 17)]
             close = np.einsum("ij,ij->i", left[x], right[y]) >= least_cosine
