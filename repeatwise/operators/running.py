@@ -102,7 +102,9 @@ def sliding_aggregate(
     The tail is found without a join: every row also sends a copy of itself,
     shifted forward by the lookback, to chunk c+k, so the tail of a row's
     window is the set of shifted copies at or after it in its own chunk. Head
-    and tail are two frames of one window partitioned by (key, chunk).
+    and tail are windows partitioned by (key, chunk), in rising and in falling
+    order: both grow row by row, while a frame that ends with its partition
+    would be added up anew for each row.
     """
     if lookback_micros % chunk_micros or lookback_micros < chunk_micros:
         raise ValueError("lookback must be a whole, positive multiple of the chunk width")
@@ -130,9 +132,9 @@ def sliding_aggregate(
         *[F.col(s).alias(f"_s_{s}") for s in srcs],
     )
     line = originals.unionByName(copies, allowMissingColumns=True)
-    order = Window.partitionBy(*keys, c).orderBy(t)
-    head = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    tail = order.rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    chunks = Window.partitionBy(*keys, c)
+    head = chunks.orderBy(t).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    tail = chunks.orderBy(F.desc(t)).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     framed = line.select(
         *cols, c, "_copy",
         *[_AGG[kind](F.col(f"_o_{src}")).over(head).alias(f"_h_{out}") for out, kind, src in specs],

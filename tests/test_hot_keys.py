@@ -13,7 +13,7 @@ from repeatwise.functions.time import parse_width
 from repeatwise.operators import history
 from repeatwise.operators.chunks import balanced_chunks
 from repeatwise.operators.ranking import running_count
-from repeatwise.operators.running import running_aggregate
+from repeatwise.operators.running import running_aggregate, sliding_aggregate
 from repeatwise.plans import events, training
 
 DAY = parse_width("1 day")
@@ -48,6 +48,15 @@ def test_usual_days_stay_whole(spark):
     assert balanced_chunks(log, "ts", log, DAY)[0] is log
 
 
+def test_a_trailing_window_adds_each_row_once(spark):
+    log = crowded_log(spark).where("user_id = 'hot'")
+    got = sliding_aggregate(log, ["user_id"], "ts", DAY, [("n", "sum", "one")], DAY)
+    assert "unboundedfollowing" not in got._jdf.queryExecution().optimizedPlan().toString().lower()
+    times = np.sort(np.array([r["ts"] for r in log.collect()], dtype="datetime64[us]"))
+    count = lambda at: np.searchsorted(times, at, "right") - np.searchsorted(times, at - np.timedelta64(1, "D"), "left")
+    assert all(r["n"] == count(np.datetime64(r["ts"])) for r in got.collect())
+
+
 def test_values_with_one_prefix_are_counted_in_ranges(spark, scratch_dir):
     values = [f"https://shop.example/{i:05d}" for i in range(5000)] + ["é", "", "a"]
     counted = running_count(spark.createDataFrame([(v,) for v in values], "v string").repartition(5), "v", "n", scratch_dir)
