@@ -67,6 +67,8 @@ BUFFER_SCHEMA = StructType(
 #: The state function gets times as microseconds, which hold any date; pandas' times end in 2262.
 TIMES = ["broker_ts", "ts"]
 UPDATE_SCHEMA = StructType([StructField(f.name, LongType() if f.name in TIMES else f.dataType) for f in BUFFER_SCHEMA.fields])
+#: Types of a record's fields in the state function.
+RECORD_TYPES = {"broker_ts": "int64", "kafka_partition": "int32", "kafka_offset": "int64", "product_id": "object", "event_type": "object", "amount": "float64", "ts": "int64"}
 #: One list for each field of the records that a user's buffers hold.
 STATE_SCHEMA = StructType([StructField(f.name, ArrayType(f.dataType)) for f in UPDATE_SCHEMA.fields if f.name in RECORD_NAMES])
 
@@ -77,47 +79,60 @@ BUFFER_COLUMNS = ["user_id", "buffer", "kafka_partition", "kafka_offset", "posit
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _keep(records: pd.DataFrame, caps: dict[str, int]) -> pd.DataFrame:
-    """Records still held by at least one buffer, with their position in each (0 = not in it)."""
-    records = records.sort_values(ARRIVAL, ascending=False, kind="mergesort").reset_index(drop=True)
-    records["pos_all"] = np.arange(1, len(records) + 1)
-    held = records["pos_all"].to_numpy() <= caps["all"]
-    for name in ("purchase", "view"):
-        mine = (records["event_type"] == name).to_numpy()
-        pos = np.where(mine, np.cumsum(mine), 0)
-        records[f"pos_{name}"] = pos
-        held = held | ((pos > 0) & (pos <= caps[name]))
-    return records[held].reset_index(drop=True)
+#: Columns of equal length by name.
+Columns = dict[str, np.ndarray]
+
+
+def _keep(records: Columns, caps: dict[str, int]) -> tuple[Columns, Columns]:
+    """Records still held by at least one buffer, newest first, and their position in each buffer (0 = not in it)."""
+    order = np.lexsort([-records[name] for name in reversed(ARRIVAL)])
+    kinds = records["event_type"][order]
+    positions = {}
+    for name in BUFFER_CAPS:
+        mine = np.ones(len(order), dtype=bool) if name == "all" else kinds == name
+        place = np.cumsum(mine)
+        positions[name] = np.where(mine & (place <= caps[name]), place, 0)
+    held = np.any(list(positions.values()), axis=0)
+    order = order[held]
+    return {name: values[order] for name, values in records.items()}, {name: place[held] for name, place in positions.items()}
+
+
+def _buffer_rows(user_id: str, kept: Columns, positions: Columns) -> pd.DataFrame:
+    """One row for each record in each buffer."""
+    places = [np.flatnonzero(place) for place in positions.values()]
+    at = np.concatenate(places)
+    columns = {
+        "user_id": np.full(len(at), user_id, dtype=object),
+        "buffer": np.repeat(np.array(list(positions), dtype=object), [len(place) for place in places]),
+        "position": np.concatenate([place[place > 0] for place in positions.values()]).astype("int32"),
+    }
+    return pd.DataFrame(columns | {name: values[at] for name, values in kept.items()}, copy=False)
 
 
 def buffer_updater(caps: dict[str, int], idle_seconds: int | None = None):
     """The per-user state function: merge new records, trim to the caps, emit the buffers.
 
-    After ``idle_seconds`` without a record the user leaves the state, and a row without a buffer says so.
+    It runs once for each user of a batch, most of whom have few records, so it works on arrays: data frames take
+    many times longer to set up than to fill. After ``idle_seconds`` without a record the user leaves the state,
+    and a row without a buffer says so.
     """
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (user_id,) = key
-        names = [f.name for f in BUFFER_SCHEMA.fields]
         if state.hasTimedOut:
             state.remove()
-            yield pd.DataFrame([{"user_id": user_id}], columns=names)
+            yield pd.DataFrame([{"user_id": user_id}], columns=[f.name for f in BUFFER_SCHEMA.fields])
             return
-        kept = pd.DataFrame(dict(zip(RECORD_NAMES, state.get, strict=True))) if state.exists else None
+        old = state.get if state.exists else [[]] * len(RECORD_TYPES)
+        kept = {name: np.array(values, dtype=kind) for (name, kind), values in zip(RECORD_TYPES.items(), old, strict=True)}
         for batch in batches:
             # Trimmed after every part, so that a long backlog takes no more memory than the caps.
-            parts = [batch[RECORD_NAMES], *([] if kept is None else [kept[RECORD_NAMES]])]
-            kept = _keep(pd.concat(parts, ignore_index=True), caps)
-        state.update(tuple(kept[name].tolist() for name in RECORD_NAMES))
+            kept, positions = _keep({name: np.concatenate([batch[name].to_numpy(kind), kept[name]]) for name, kind in RECORD_TYPES.items()}, caps)
+        state.update(tuple(values.tolist() for values in kept.values()))
         if idle_seconds is not None:
             state.setTimeoutDuration(idle_seconds * 1000)
-        rows = []
-        for name in BUFFER_CAPS:
-            sel = kept[(kept[f"pos_{name}"] > 0) & (kept[f"pos_{name}"] <= caps[name])]
-            if len(sel):
-                rows.append(sel.assign(user_id=user_id, buffer=name, position=sel[f"pos_{name}"].astype("int32"))[names])
-        if rows:
-            yield pd.concat(rows, ignore_index=True)
+        if len(kept["ts"]):
+            yield _buffer_rows(user_id, kept, positions)
 
     return update
 
@@ -148,7 +163,7 @@ def run_feature_engine(
     if idle_seconds is not None and trigger is None:
         raise ValueError("idle_seconds needs a trigger")
     events = accepted_events(parse_messages(messages)).where(F.col("user_id").isNotNull())
-    events = events.withColumns({c: epoch_micros(c) for c in TIMES})
+    events = events.select("user_id", *(epoch_micros(c).alias(c) if c in TIMES else c for c in RECORD_NAMES))
     buffers = events.groupBy("user_id").applyInPandasWithState(
         buffer_updater(caps, idle_seconds),
         UPDATE_SCHEMA,

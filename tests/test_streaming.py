@@ -206,3 +206,32 @@ def test_redelivered_records_are_dropped_within_a_delay(spark, scratch_dir):
     count = Counter(r["user_id"] for r in ingest.read_accepted(spark, f"{scratch_dir}/out").collect())
     assert len(count) == 240 and all(n == 1 for user, n in count.items() if user != "u0") and 1 < count["u0"] < 12
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < 120
+
+
+def test_each_message_is_parsed_once(spark, data_dir):
+    messages = spark.read.parquet(f"{data_dir}/sf0.001/event_messages.parquet")
+    accepted = ingest.accepted_events(ingest.parse_messages(messages)).where("user_id is not null")
+    plan = accepted._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parse_json") + plan.lower().count("parsejson") == 1
+
+
+def test_buffers_hold_the_newest_records_of_each_kind():
+    """Made-up records, in two parts and with older ones in the state."""
+
+    class State:
+        hasTimedOut, exists = False, True
+        get = ([1, 5], [0, 0], [0, 1], ["a", "b"], ["purchase", "view"], [1.0, 0.0], [1, 5])
+
+        def update(self, value):
+            self.kept = value
+
+    def part(times, kinds):
+        n = len(times)
+        return pd.DataFrame({"broker_ts": times, "kafka_partition": 1, "kafka_offset": times, "product_id": "c", "event_type": kinds, "amount": 2.0, "ts": times}, index=range(n))
+
+    state = State()
+    parts = [part([3, 2], ["purchase", "view"]), part([4], ["other"])]
+    (rows,) = engine.buffer_updater({"all": 2, "purchase": 1, "view": 2})(("u",), iter(parts), state)
+    found = {name: rows[rows["buffer"] == name].sort_values("position")["broker_ts"].tolist() for name in ("all", "purchase", "view")}
+    assert found == {"all": [5, 4], "purchase": [3], "view": [5, 2]}
+    assert state.kept[0] == [5, 4, 3, 2]
