@@ -208,11 +208,16 @@ def test_redelivered_records_are_dropped_within_a_delay(spark, scratch_dir):
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < 120
 
 
-def test_each_message_is_parsed_once(spark, data_dir):
-    messages = spark.read.parquet(f"{data_dir}/sf0.001/event_messages.parquet")
+def test_each_message_is_parsed_once(spark):
+    value = F.concat(F.lit('{"user_id": "u", "product_id": "p", "event_type": "view", "timestamp": "2026-01-01T00:00:0'), "id", F.lit('"}'))
+    messages = spark.range(3).select(
+        F.lit("made-up").alias("topic"), F.lit(0).alias("kafka_partition"), F.col("id").alias("kafka_offset"), F.lit("u").alias("msg_key"),
+        value.alias("msg_value"), F.lit("2026-01-02").cast("timestamp_ntz").alias("broker_ts"),
+    )
     accepted = ingest.accepted_events(ingest.parse_messages(messages)).where("user_id is not null")
     plan = accepted._jdf.queryExecution().optimizedPlan().toString()
     assert plan.lower().count("parse_json") + plan.lower().count("parsejson") == 1
+    assert accepted.count() == 3
 
 
 def test_buffers_hold_the_newest_records_of_each_kind():
