@@ -11,18 +11,20 @@ These operators cut each key's timeline into fixed-width chunks and compute
 
 The final value is the combination of the two. Every heavy step is
 partitioned by (key, chunk), so a hot key is spread over as many tasks as it
-has chunks. The aggregates must be decomposable: sum, min or max (a count is
+has chunks. Keys with few rows need one chunk only: many small chunks cost
+more than the rows in them. The aggregates must be decomposable: sum, min or max (a count is
 a sum of ones; a "latest row" is the max of a struct led by its time).
 
-:func:`running_aggregate` joins the earlier-chunk totals back;
-:func:`running_aggregates_by_user_and_pair` carries them as extra rows so that
-user and (user, pair) totals share one shuffle; :func:`sliding_aggregate`
-handles a trailing window of fixed length.
+:func:`running_aggregate` and :func:`running_aggregates_by_user_and_pair` carry
+the earlier-chunk totals as extra rows, so that one shuffle of the rows serves
+all totals; :func:`sliding_aggregate` handles a trailing window of fixed length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,15 +33,10 @@ from repeatwise.functions.time import epoch_micros
 
 _AGG = {"sum": F.sum, "min": F.min, "max": F.max}
 
-Spec = tuple[str, str, str]  # (output column, "sum" | "min" | "max", input column)
-
+#: Chunk of rows whose key has no other chunk, so that no totals need to be carried to them.
+ONLY_CHUNK = -(2**63)
 
-def _combine(kind: str, earlier: Column, current: Column) -> Column:
-    if kind == "sum":
-        return F.coalesce(earlier, F.lit(0)) + F.coalesce(current, F.lit(0))
-    if kind == "min":
-        return F.least(earlier, current)
-    return F.greatest(earlier, current)
+Spec = tuple[str, str, str]  # (output column, "sum" | "min" | "max", input column)
 
 
 def _combine_many(kind: str, parts: list[Column]) -> Column:
@@ -63,23 +60,10 @@ def running_aggregate(
     Ties are included (a RANGE frame), so rows with equal order values get
     equal results. ``chunk`` must be non-decreasing in ``order_col`` within a
     key (for example the day of a timestamp), so that all ties share a chunk.
-    Key columns must not be null.
+    Rows with a null key or chunk are dropped.
     """
-    cols = df.columns
-    keys = list(keys)
-    c = "_chunk"
-    data = df.withColumn(c, chunk)
-    totals = data.groupBy(*keys, c).agg(*[_AGG[k](F.col(src)).alias(f"_t_{out}") for out, k, src in specs])
-    earlier = Window.partitionBy(*keys).orderBy(c).rowsBetween(Window.unboundedPreceding, -1)
-    prefix = totals.select(
-        *keys, c, *[_AGG[k](F.col(f"_t_{out}")).over(earlier).alias(f"_p_{out}") for out, k, _ in specs]
-    )
-    inside = Window.partitionBy(*keys, c).orderBy(order_col).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = data.join(prefix, on=[*keys, c], how="inner")
-    return joined.select(
-        *cols,
-        *[_combine(k, F.col(f"_p_{out}"), _AGG[k](F.col(src)).over(inside)).alias(out) for out, k, src in specs],
-    )
+    known = reduce(and_, [F.col(k).isNotNull() for k in keys], chunk.isNotNull())
+    return running_aggregates_by_user_and_pair(df.where(known), keys, [], order_col, specs, [], chunk)
 
 
 def sliding_aggregate(
@@ -163,8 +147,8 @@ def running_aggregates_by_user_and_pair(
 
     Same results as :func:`running_aggregate` applied with ``user_keys`` and
     then with ``user_keys + pair_keys``. The totals of earlier chunks travel
-    as "carry" rows: one per (user, chunk) and one per (user, pair, chunk),
-    unioned into the rows and ordered first in their chunk, so both running
+    as "carry" rows: one per (user, chunk) and one per (user, pair, chunk)
+    after the first, unioned into the rows and ordered first in their chunk, so both running
     windows (partitioned by (user, chunk) and by (user, chunk, pair)) find
     them in place. Rows are shuffled once, by (user, chunk); pair keys of
     real rows must not be null.
@@ -173,10 +157,13 @@ def running_aggregates_by_user_and_pair(
     cols = df.columns
     c = "_chunk"
     data = df.withColumn(c, chunk)
+
     def carry(keys: list[str], specs: Sequence[Spec]) -> DataFrame:
-        totals = data.groupBy(*keys, c).agg(*[_AGG[k](F.col(src)).alias(f"_t_{out}") for out, k, src in specs])
-        earlier = Window.partitionBy(*keys).orderBy(c).rowsBetween(Window.unboundedPreceding, -1)
-        return totals.select(*keys, c, *[_AGG[k](F.col(f"_t_{out}")).over(earlier).alias(f"_c_{out}") for out, k, _ in specs])
+        totals = data.where(F.col(c) != ONLY_CHUNK).groupBy(*keys, c).agg(*[_AGG[k](F.col(src)).alias(f"_t_{out}") for out, k, src in specs])
+        chunks = Window.partitionBy(*keys).orderBy(c)
+        earlier = chunks.rowsBetween(Window.unboundedPreceding, -1)
+        sums = [_AGG[k](F.col(f"_t_{out}")).over(earlier).alias(f"_c_{out}") for out, k, _ in specs]
+        return totals.select(*keys, c, *sums, F.row_number().over(chunks).alias("_nth")).where("_nth > 1")
 
     def as_rows(frame: DataFrame, specs: Sequence[Spec], is_user: bool) -> DataFrame:
         values = {f"_c_{out}": F.col(f"_c_{out}") for out, _, _ in specs}
@@ -192,7 +179,8 @@ def running_aggregates_by_user_and_pair(
         *cols, c, F.lit(1).alias("_first"), *[F.col(src).alias(f"_m_{out}") for out, _, src in [*user_specs, *pair_specs]]
     )
     line = real.unionByName(as_rows(carry(ukeys, user_specs), user_specs, True), allowMissingColumns=True)
-    line = line.unionByName(as_rows(carry(ukeys + pkeys, pair_specs), pair_specs, False), allowMissingColumns=True)
+    if pair_specs:
+        line = line.unionByName(as_rows(carry(ukeys + pkeys, pair_specs), pair_specs, False), allowMissingColumns=True)
     order = [F.col("_first"), F.col(order_col)]
     by_user = Window.partitionBy(*ukeys, c).orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     by_pair = Window.partitionBy(*ukeys, c, *pkeys).orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)

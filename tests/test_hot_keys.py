@@ -57,6 +57,14 @@ def test_a_trailing_window_adds_each_row_once(spark):
     assert all(r["n"] == count(np.datetime64(r["ts"])) for r in got.collect())
 
 
+def test_only_busy_users_are_cut_into_chunks(spark):
+    log = crowded_log(spark)
+    line, chunk = balanced_chunks(log, "ts", log, DAY, crowded_rows=500)
+    assert {r["user_id"] for r in line.groupBy("user_id").agg(F.countDistinct(chunk).alias("n")).where("n > 1").collect()} == {"hot"}
+    plan = running_aggregate(line, ["user_id"], "ts", [("n", "sum", "one")], chunk)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Inner" not in plan  # earlier totals come with the rows
+
+
 def test_values_with_one_prefix_are_counted_in_ranges(spark, scratch_dir):
     values = [f"https://shop.example/{i:05d}" for i in range(5000)] + ["é", "", "a"]
     counted = running_count(spark.createDataFrame([(v,) for v in values], "v string").repartition(5), "v", "n", scratch_dir)
