@@ -17,7 +17,8 @@ a sum of ones; a "latest row" is the max of a struct led by its time).
 
 :func:`running_aggregate` and :func:`running_aggregates_by_user_and_pair` carry
 the earlier-chunk totals as extra rows, so that one shuffle of the rows serves
-all totals; :func:`sliding_aggregate` handles a trailing window of fixed length.
+all totals; :func:`sliding_aggregate` handles a trailing window of fixed length
+and :func:`sliding_aggregates_by_user_and_pair` applies it to busy users only.
 """
 
 from __future__ import annotations
@@ -134,6 +135,37 @@ def sliding_aggregate(
     )
 
 
+def sliding_aggregates_by_user_and_pair(
+    df: DataFrame,
+    busy: DataFrame,
+    user_keys: Sequence[str],
+    pair_keys: Sequence[str],
+    ts_col: str,
+    lookback_micros: int,
+    user_specs: Sequence[Spec],
+    pair_specs: Sequence[Spec],
+    chunk_micros: int,
+) -> DataFrame:
+    """Trailing aggregates per user and per (user, pair), as :func:`sliding_aggregate` gives them for either.
+
+    Most users have few rows in any window. These are added up for each row
+    after a single shuffle by user. Only the users in ``busy`` take the chunks.
+    """
+    ukeys, pkeys = list(user_keys), [*user_keys, *pair_keys]
+    specs = [*user_specs, *pair_specs]
+    quiet = df.where(reduce(and_, [F.col(k).isNotNull() for k in [*pkeys, ts_col]])).join(busy, ukeys, "left_anti").withColumn("_t_us", epoch_micros(ts_col))
+    by_user, by_pair = (Window.partitionBy(*keys).orderBy("_t_us").rangeBetween(-lookback_micros, Window.currentRow) for keys in (ukeys, pkeys))
+    framed = quiet.select(
+        *df.columns,
+        *[_AGG[kind](F.col(src)).over(by_user).alias(out) for out, kind, src in user_specs],
+        *[_AGG[kind](F.col(src)).over(by_pair).alias(out) for out, kind, src in pair_specs],
+    ).withColumns({out: F.coalesce(F.col(out), F.lit(0)) for out, kind, _ in specs if kind == "sum"})
+    if busy.isEmpty():
+        return framed
+    cut = sliding_aggregate(df.join(busy, ukeys, "left_semi"), ukeys, ts_col, lookback_micros, user_specs, chunk_micros)
+    return framed.unionByName(sliding_aggregate(cut, pkeys, ts_col, lookback_micros, pair_specs, chunk_micros))
+
+
 def running_aggregates_by_user_and_pair(
     df: DataFrame,
     user_keys: Sequence[str],

@@ -24,8 +24,9 @@ from repeatwise.config import (
 from repeatwise.functions.features import is_purchase, is_view, mean_or_zero, repeat_purchase_count, view_to_purchase_ratio
 from repeatwise.functions.time import MICROS_PER_DAY, epoch_micros, ntz, parse_width, plus_days
 from repeatwise.operators.buffers import last_n
+from repeatwise.operators.chunks import busy_users
 from repeatwise.operators.combine import merge_single_rows
-from repeatwise.operators.running import sliding_aggregate
+from repeatwise.operators.running import sliding_aggregates_by_user_and_pair
 from repeatwise.plans.store import live_pairs, pair_feature_writes
 from repeatwise.sources.events import valid_events
 from repeatwise.sources.tables import write_table
@@ -116,10 +117,12 @@ _SLIDING_USER = [
     ("_np", "sum", "_pone"),
     ("_last", "max", "_pts"),
 ]
+#: Events up to which a user's trailing windows are added up for each event.
+BUSY_ROWS = 1_000
 _SLIDING_PAIR = [("product_purchase_count", "sum", "_purch"), ("product_view_count", "sum", "_view")]
 
 
-def trailing_serving_features(valid: DataFrame, lookback_days: int = SERVING_LOOKBACK_DAYS, chunk_width=None) -> DataFrame:
+def trailing_serving_features(valid: DataFrame, lookback_days: int = SERVING_LOOKBACK_DAYS, chunk_width=None, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """For every event, the serving features of its pair over [ts - lookback, ts], ties included."""
     buy, view = is_purchase(), is_view()
     plus = buy & (F.col("amount") > 0)
@@ -137,8 +140,9 @@ def trailing_serving_features(valid: DataFrame, lookback_days: int = SERVING_LOO
     )
     width = parse_width(configured_chunk_width(valid.sparkSession, chunk_width))
     lookback = lookback_days * MICROS_PER_DAY
-    data = sliding_aggregate(data, ["user_id"], "ts", lookback, _SLIDING_USER, width)
-    data = sliding_aggregate(data, ["user_id", "product_id"], "ts", lookback, _SLIDING_PAIR, width)
+    data = sliding_aggregates_by_user_and_pair(
+        data, busy_users(valid, busy_rows), ["user_id"], ["product_id"], "ts", lookback, _SLIDING_USER, _SLIDING_PAIR, width
+    )
     spend = F.coalesce(F.col("_sum"), F.lit(0.0))
     days = F.floor((epoch_micros("ts") - F.col("_last")) / F.lit(MICROS_PER_DAY)).cast("bigint")
     feats = {

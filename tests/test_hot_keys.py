@@ -9,12 +9,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from repeatwise.config import FEATURE_NAMES
 from repeatwise.functions.time import parse_width
 from repeatwise.operators import history
 from repeatwise.operators.chunks import balanced_chunks
 from repeatwise.operators.ranking import running_count
 from repeatwise.operators.running import running_aggregate, sliding_aggregate
 from repeatwise.plans import events, training
+from repeatwise.plans.serving import trailing_serving_features
+from repeatwise.sources.events import valid_events
 
 DAY = parse_width("1 day")
 
@@ -65,6 +68,16 @@ def test_only_busy_users_are_cut_into_chunks(spark):
     assert "Join Inner" not in plan  # earlier totals come with the rows
 
 
+@pytest.mark.parametrize("busy_rows", [0, 40])
+def test_trailing_features_are_the_same_for_busy_and_other_users(spark, data_dir, busy_rows):
+    valid = valid_events(spark, f"{data_dir}/sf0.001")
+    features = lambda df: {r["event_id"]: [r[name] for name in FEATURE_NAMES] for r in df.collect()}
+    alone = trailing_serving_features(valid, busy_rows=10**9)
+    assert "_copy" not in alone._jdf.queryExecution().optimizedPlan().toString()  # no event is sent twice
+    got, want = features(trailing_serving_features(valid, busy_rows=busy_rows)), features(alone)
+    assert got.keys() == want.keys() and all(got[event] == pytest.approx(want[event]) for event in want)
+
+
 def test_values_with_one_prefix_are_counted_in_ranges(spark, scratch_dir):
     values = [f"https://shop.example/{i:05d}" for i in range(5000)] + ["é", "", "a"]
     counted = running_count(spark.createDataFrame([(v,) for v in values], "v string").repartition(5), "v", "n", scratch_dir)
