@@ -122,7 +122,7 @@ WORKSPACE_CONF = "spark.repeatwise.workspace"
 # events, training rows, cross-validation results) and of every stream's
 # output folder; change it whenever the logic that builds them or a stream's
 # state layout changes, so older copies and checkpoints are never reused.
-DERIVED_TABLE_VERSION = "4"
+DERIVED_TABLE_VERSION = "5"
 
 
 def workspace(spark: SparkSession) -> str:

@@ -18,7 +18,7 @@ from __future__ import annotations
 import hashlib
 import json
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime
 
 import numpy as np
@@ -46,6 +46,7 @@ from repeatwise.plans.serving import features_from_buffer
 from repeatwise.plans.store import compacted_pairs, live_pairs
 from repeatwise.schemas import PAIR_FEATURE_WRITES
 from repeatwise.sources.tables import read_stream
+from repeatwise.streaming.buckets import bucket_schema, by_bucket, for_buckets
 from repeatwise.streaming.ingest import accepted_events, parse_messages, with_batch_id
 from repeatwise.streaming.run import run_query
 
@@ -97,7 +98,7 @@ def _keep(records: Columns, caps: dict[str, int]) -> tuple[Columns, Columns]:
     return {name: values[order] for name, values in records.items()}, {name: place[held] for name, place in positions.items()}
 
 
-def _buffer_rows(user_id: str, kept: Columns, positions: Columns) -> pd.DataFrame:
+def _buffer_rows(user_id: str, kept: Columns, positions: Columns) -> Columns:
     """One row for each record in each buffer."""
     places = [np.flatnonzero(place) for place in positions.values()]
     at = np.concatenate(places)
@@ -106,33 +107,33 @@ def _buffer_rows(user_id: str, kept: Columns, positions: Columns) -> pd.DataFram
         "buffer": np.repeat(np.array(list(positions), dtype=object), [len(place) for place in places]),
         "position": np.concatenate([place[place > 0] for place in positions.values()]).astype("int32"),
     }
-    return pd.DataFrame(columns | {name: values[at] for name, values in kept.items()}, copy=False)
+    return columns | {name: values[at] for name, values in kept.items()}
 
 
-def buffer_updater(caps: dict[str, int], idle_seconds: int | None = None):
+def buffer_updater(caps: dict[str, int], idle_seconds: int | None = None, table: Callable = pd.DataFrame):
     """The per-user state function: merge new records, trim to the caps, emit the buffers.
 
     It runs once for each user of a batch, most of whom have few records, so it works on arrays: data frames take
-    many times longer to set up than to fill. After ``idle_seconds`` without a record the user leaves the state,
-    and a row without a buffer says so.
+    many times longer to set up than to fill. Spark calls it for whole buckets of users (see :mod:`repeatwise.streaming.buckets`). After ``idle_seconds`` without a record the user leaves the state,
+    and a row without a buffer says so. ``table`` makes what is emitted from its columns.
     """
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (user_id,) = key
         if state.hasTimedOut:
             state.remove()
-            yield pd.DataFrame([{"user_id": user_id}], columns=[f.name for f in BUFFER_SCHEMA.fields])
+            yield table({f.name: [user_id if f.name == "user_id" else None] for f in BUFFER_SCHEMA.fields})
             return
         old = state.get if state.exists else [[]] * len(RECORD_TYPES)
         kept = {name: np.array(values, dtype=kind) for (name, kind), values in zip(RECORD_TYPES.items(), old, strict=True)}
         for batch in batches:
             # Trimmed after every part, so that a long backlog takes no more memory than the caps.
-            kept, positions = _keep({name: np.concatenate([batch[name].to_numpy(kind), kept[name]]) for name, kind in RECORD_TYPES.items()}, caps)
+            kept, positions = _keep({name: np.concatenate([np.asarray(batch[name], dtype=kind), kept[name]]) for name, kind in RECORD_TYPES.items()}, caps)
         state.update(tuple(values.tolist() for values in kept.values()))
         if idle_seconds is not None:
             state.setTimeoutDuration(idle_seconds * 1000)
         if len(kept["ts"]):
-            yield _buffer_rows(user_id, kept, positions)
+            yield table(_buffer_rows(user_id, kept, positions))
 
     return update
 
@@ -164,10 +165,10 @@ def run_feature_engine(
         raise ValueError("idle_seconds needs a trigger")
     events = accepted_events(parse_messages(messages)).where(F.col("user_id").isNotNull())
     events = events.select("user_id", *(epoch_micros(c).alias(c) if c in TIMES else c for c in RECORD_NAMES))
-    buffers = events.groupBy("user_id").applyInPandasWithState(
-        buffer_updater(caps, idle_seconds),
+    buffers = by_bucket(events).applyInPandasWithState(
+        for_buckets(buffer_updater(caps, idle_seconds, table=dict)),
         UPDATE_SCHEMA,
-        STATE_SCHEMA,
+        bucket_schema(STATE_SCHEMA),
         "update",
         GroupStateTimeout.NoTimeout if idle_seconds is None else GroupStateTimeout.ProcessingTimeTimeout,
     )
@@ -235,11 +236,11 @@ def engine_state_stats(spark: SparkSession, out_dir: str, as_of: datetime | str,
     stored record has that type.
     """
     state = spark.read.format("statestore").load(f"{out_dir}/_checkpoint")
-    held = state.select(F.col("value.groupState").alias("s")).where("s is not null")
-    per_user = held.select(
-        F.size("s.event_type").alias("_n"),
-        F.array_contains("s.event_type", "purchase").alias("_p"),
-        F.array_contains("s.event_type", "view").alias("_v"),
+    kinds = state.select(F.explode("value.groupState.event_type").alias("kinds"))  # one list for each user of a bucket
+    per_user = kinds.select(
+        F.size("kinds").alias("_n"),
+        F.array_contains("kinds", "purchase").alias("_p"),
+        F.array_contains("kinds", "view").alias("_v"),
     )
     users = per_user.agg(
         F.count(F.lit(1)).alias("active_users"),
