@@ -14,8 +14,8 @@ import pyarrow as pa
 
 #: Bytes hashed at a time; bounds the temporary arrays, not the texts.
 CHUNK_BYTES = 1 << 20
-#: Text bytes handed out at a time by `slices`; a longer text comes alone.
-SLICE_BYTES = 1 << 23
+#: Text bytes handed out at a time by `slices`; a longer text comes alone. Work on their words takes many times as much memory.
+SLICE_BYTES = 1 << 21
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)

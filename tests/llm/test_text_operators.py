@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from repeatwise.llm import periodic_runs, personal_data, text_rules, whitening
+from repeatwise.llm import near_duplicates, periodic_runs, personal_data, text_rules, whitening
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -126,3 +128,13 @@ def test_whitening(spark):
         assert whitening.whitened_vectors(spark.createDataFrame(few, "vec_id long, vector array<bigint>")).count() == 0
     line = spark.createDataFrame([(1, [0, 5]), (None, [2, 5])], "vec_id long, vector array<bigint>")
     assert sorted(abs(r["whitened"]) for r in whitening.whitened_vectors(line).collect()) == [1.0, 1.0]
+
+
+def test_signatures_take_little_memory_beside_the_texts():
+    texts = [" ".join(f"w{i}x{j}" for j in range(2000)) for i in range(600)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(600)), pa.array(range(600)), pa.array(texts)], ["doc_id", "text_hash", "text"])
+    tracemalloc.start()
+    rows = sum(len(part) for part in near_duplicates._signer(3, 28)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 600 and peak < 60e6
